@@ -58,3 +58,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def pin(df):
+    """Materialise ``df`` once so every later branch sees the same rows.
+
+    Needed when rows carry values that depend on sampling (range-partition
+    block ids): two independent evaluations could assign blocks differently.
+    With a shared checkpoint folder the rows are checkpointed there (lineage
+    cut, survives executor loss); otherwise they are persisted to memory and
+    disk, where lost blocks are recomputed through the same shuffle.
+    """
+    from pyspark import StorageLevel
+
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
