@@ -288,3 +288,23 @@ LAG_GROWTH_SQL = with_clean("""SELECT line_id, order_date, sales, coalesce(lag,
                                        WHEN sales < 0 THEN '-inf'::DOUBLE END
                 ELSE (sales - lag) / lag * 100 END, 0.0) AS growth
 FROM (SELECT line_id, order_date, sales, lag(sales) OVER (ORDER BY order_date, line_id) AS lag FROM clean)""")
+
+
+def report_lines(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """Loss-making lines for the analyst report: most negative profit first, at most n."""
+    clean = clean_order_lines(spark, base_dir)
+    return (clean.where(F.col("profit") < 0).orderBy("profit", "line_id").limit(n)
+            .select("line_id", "order_id", "order_date", "customer_id", "product_name", "sales", "profit"))
+
+
+def export_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the loss report as a headed CSV file and return the rows written."""
+    from tallyhawk.sources.files import write_csv_report
+
+    rows = report_lines(spark, base_dir)
+    write_csv_report(rows, out_dir)
+    return rows
+
+
+REPORT_LINES_SQL = with_clean("""SELECT line_id, order_id, order_date, customer_id, product_name, sales, profit
+FROM clean WHERE profit < 0 ORDER BY profit, line_id LIMIT 20""")
