@@ -23,7 +23,6 @@ from tallyhawk.operators.actions import action_outbox, plan_actions
 from tallyhawk.operators.explain import build_prompts, explain_anomalies
 from tallyhawk.plans.common import load
 from tallyhawk.plans.memory import memory_writes
-from tallyhawk.plans.routing import route as route_actions
 
 
 def ingest_snapshot(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -128,5 +127,4 @@ def route_actions_from(spark: SparkSession, base_dir: str, plans: DataFrame,
     return actions.action_audit(actions.dispatch_actions(valid, send, **kwargs))
 
 
-__all__ = ["ingest_snapshot", "publish_detections", "run_pipeline", "route_actions",
-           "route_actions_from"]
+__all__ = ["ingest_snapshot", "publish_detections", "run_pipeline", "route_actions_from"]

@@ -38,8 +38,7 @@ def test_summary_and_report(spark):
     s = kpi.kpi_summary(df).collect()[0]
     assert (s.revenue, s.orders, s.avg_order_value, s.margin) == (200.0, 1, 200.0, -0.125)
     r = kpi.kpi_report(df).collect()[0]
-    assert [(c.name, c.sales) for c in r.top_regions] == [("W", 100.0), ("E", 100.0)][::-1] or \
-        [(c.name, c.sales) for c in r.top_regions] == [("E", 100.0), ("W", 100.0)]
+    assert [(c.name, c.sales) for c in r.top_regions] == [("E", 100.0), ("W", 100.0)]
     assert [l.line_id for l in r.worst_losses] == [2, 1]
     cards = kpi.kpi_cards(df).collect()[0]
     assert cards.orders == 3 and abs(cards.margin_pct - (-12.5)) < 1e-12
