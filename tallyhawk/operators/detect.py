@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions.numbers import fixed, r2, text2
 from tallyhawk.schemas import ANOMALY_COLUMNS
+from tallyhawk.session import pin
 
 GROUP_LEVELS = ("region", "category")
 
@@ -187,16 +188,26 @@ def detect_pct_spike(daily: DataFrame, threshold: float = 0.5, level: str = "cat
         context=F.create_map(F.lit("pct_change"), F.when(~infinite, p)))
 
 
+def shared_grain(clean: DataFrame) -> DataFrame:
+    """The daily grain, pinned so every detector reads one aggregate of one scan.
+
+    Without pinning, Catalyst pushes each detector's null-group filter through
+    the aggregate into its own scan, and the facts would be read per detector.
+    The grain holds one row per (day, region, category), not per line.
+    """
+    return pin(daily_grain(clean))
+
+
 def pipeline_anomalies(clean: DataFrame) -> DataFrame:
     """Detect stage preset: global z-score and IQR by region, at defaults."""
-    grain = daily_grain(clean)
+    grain = shared_grain(clean)
     return (detect_zscore(totals_from_grain(grain))
             .unionByName(detect_iqr(totals_from_grain(grain, "region"), "region")))
 
 
 def all_anomalies(clean: DataFrame) -> DataFrame:
     """Union of every detector at its defaults, without de-duplication."""
-    grain = daily_grain(clean)
+    grain = shared_grain(clean)
     by_category = totals_from_grain(grain, "category")
     return (detect_zscore(totals_from_grain(grain))
             .unionByName(detect_iqr(totals_from_grain(grain, "region"), "region"))
@@ -208,7 +219,7 @@ def all_anomalies(clean: DataFrame) -> DataFrame:
 def evaluation_anomalies(clean: DataFrame) -> DataFrame:
     """Evaluation preset: z-score at 2.0, IQR by region and by category,
     percentage drop at 0.05 and percentage spike at 0.5."""
-    grain = daily_grain(clean)
+    grain = shared_grain(clean)
     by_category = totals_from_grain(grain, "category")
     return (detect_zscore(totals_from_grain(grain), threshold=2.0)
             .unionByName(detect_iqr(totals_from_grain(grain, "region"), "region"))
