@@ -10,9 +10,21 @@ from tallyhawk.operators import features, kpi, profile
 from tallyhawk.plans.common import clean_order_lines, load, with_clean
 
 
-def ingest_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean order lines, the snapshot every later job reads."""
-    return clean_order_lines(spark, base_dir)
+def ingest_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean order lines, the snapshot every later job reads.
+
+    The snapshot is written partitioned by order_year to ``out_dir`` (default: a
+    new folder under the session's shared checkpoint folder) and read back;
+    without either, the clean-lines plan is returned unwritten.
+    """
+    from tallyhawk.plans.pipeline import ingest_snapshot
+    from tallyhawk.session import work_dir
+
+    target = out_dir or work_dir(spark, "snapshot")
+    if target is None:
+        return clean_order_lines(spark, base_dir)
+    snapshot, _ = ingest_snapshot(spark, base_dir, target)
+    return snapshot.select(*cleaning.SNAPSHOT_COLUMNS)
 
 
 def validate_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -74,3 +74,13 @@ def pin(df):
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def work_dir(spark: SparkSession, name: str) -> str | None:
+    """A new folder path under the shared checkpoint folder, or None when none is set."""
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        return None
+    return f"{base.rstrip('/')}/tallyhawk/{name}-{uuid.uuid4().hex}"
