@@ -124,3 +124,18 @@ UNION ALL SELECT 'llm_calls_total', 'model=' || coalesce(model, 'unknown') || ',
 UNION ALL SELECT 'actions_total', 'type=' || type || ',status=' || coalesce(result.status, 'unknown'), count(*) FROM action_log GROUP BY 2
 UNION ALL SELECT 'memory_ops_total', 'op=' || op, count(*) FROM memory_writes GROUP BY 2
 UNION ALL SELECT 'memory_ops_total', 'op=query', count(*) FROM memory_queries"""
+
+LATENCY_DISTRIBUTION_SQL = """WITH v AS (
+  SELECT coalesce(model, 'Unknown') AS model, latency_ms AS x FROM model_calls
+  WHERE latency_ms IS NOT NULL AND lower(CAST(latency_ms AS VARCHAR)) NOT LIKE '%nan'),
+b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+k AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 20)) AS INTEGER) + 1, 20) END AS bin,
+             lo, hi FROM v, b)
+SELECT 'bin' AS kind, CAST(bin AS VARCHAR) AS label, count(*) AS count,
+       any_value(lo) + (bin - 1) * (any_value(hi) - any_value(lo)) / 20 AS min,
+       NULL::DOUBLE AS p25, NULL::DOUBLE AS median, NULL::DOUBLE AS p75,
+       any_value(lo) + bin * (any_value(hi) - any_value(lo)) / 20 AS max
+FROM k GROUP BY bin
+UNION ALL
+SELECT 'box', model, count(*), min(x), quantile_cont(x, 0.25), quantile_cont(x, 0.5), quantile_cont(x, 0.75), max(x)
+FROM v GROUP BY model"""

@@ -320,3 +320,18 @@ def export_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame
 
 REPORT_LINES_SQL = with_clean("""SELECT line_id, order_id, order_date, customer_id, product_name, sales, profit
 FROM clean WHERE profit < 0 ORDER BY profit, line_id LIMIT 20""")
+
+
+KPI_REPORT_SQL = with_clean(""", k AS (
+  SELECT coalesce(sum(sales), 0.0) AS rev, coalesce(sum(profit), 0.0) AS prof,
+         count(DISTINCT order_id) AS orders FROM clean),
+cats AS (SELECT category AS name, coalesce(sum(sales), 0.0) AS sales FROM clean WHERE category IS NOT NULL GROUP BY 1),
+regs AS (SELECT region AS name, coalesce(sum(sales), 0.0) AS sales FROM clean WHERE region IS NOT NULL GROUP BY 1)
+SELECT round(rev, 2) AS revenue, round(prof, 2) AS profit, orders,
+  CASE WHEN orders > 0 THEN round(rev / orders, 2) ELSE 0.0 END AS avg_order_value,
+  CASE WHEN rev <> 0 THEN round(prof / rev, 4) ELSE 0.0 END AS margin,
+  (SELECT list(struct_pack(name := name, sales := sales) ORDER BY sales DESC, name)[1:10] FROM cats) AS top_categories,
+  (SELECT list(struct_pack(name := name, sales := sales) ORDER BY sales DESC, name)[1:10] FROM regs) AS top_regions,
+  (SELECT list(struct_pack(line_id := line_id, order_id := order_id, profit := profit) ORDER BY profit, line_id)[1:10]
+     FROM clean WHERE profit < 0) AS worst_losses
+FROM k""")
