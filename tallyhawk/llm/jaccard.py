@@ -111,7 +111,7 @@ def _may_link(n: Column, place: Column, other_n: Column, other_place: Column, pe
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Exact distance of each pair (a, b), and whether it links."""
-    of = lambda name: sets.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
+    of = lambda name: sets.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(of("a"), "a").join(of("b"), "b")

@@ -151,6 +151,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document: counts by form, a digest of the spans of known forms, and all spans."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = docs.select("doc_id", find_secrets("text", learn_levels(docs)).alias("found"))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     counts = [F.expr(f"cast(size(filter(found, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in FORMS]
     return found.select("doc_id", *counts, F.sha2(listed(F.filter("found", lambda x: x["kind"] != "random")), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

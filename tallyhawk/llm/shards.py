@@ -20,7 +20,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: str = "doc_id") -> Dat
     the limit stays oversized, alone in its shard. Null texts have 0 bytes; an empty table has no shards. Equal input
     files give equal shards.
     """
-    bits = lambda x: F.lpad(F.bin(x), 64, "0")
+    bits = lambda x: F.lpad(F.bin(x), 64, "0")
     rows = docs.select(key, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.monotonically_increasing_id().alias("place"))
     rows = saved(rows.select(key, "n_bytes", F.xxhash64(F.col(key)).alias("first"), F.xxhash64("place").alias("second")), "sizes")
     path = F.concat(bits(F.col("first")), bits(F.col("second")))

@@ -40,7 +40,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_str(body)
         self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
-        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if len(self.mark) != 1 or ids(f"A, {_MARK}  b") != [*ids("a"), *ids(","), *self.mark, *ids("b")]:
             raise ValueError("this tokenizer keeps white space or case, so words can't be encoded one by one")
         self.known: dict[str, bytes] = {}
