@@ -61,11 +61,15 @@ def latency_distribution(calls: DataFrame, bins: int = 20) -> DataFrame:
     from tallyhawk.operators.profile import equal_width_histogram
 
     valid = calls.where(_number(F.col("latency_ms")))
-    hist = equal_width_histogram(valid, "latency_ms", bins).select(
-        F.lit("bin").alias("kind"), F.col("bin").cast("string").alias("label"), "count",
-        F.col("bin_start").alias("min"), F.lit(None).cast("double").alias("p25"),
-        F.lit(None).cast("double").alias("median"), F.lit(None).cast("double").alias("p75"),
-        F.col("bin_end").alias("max"))
+    counts = equal_width_histogram(valid, "latency_ms", bins).select("bin", "count")
+    bounds = valid.agg(F.min("latency_ms").alias("lo"), F.max("latency_ms").alias("hi")).where("lo is not null")
+    edge = lambda n: F.col("lo") + n * (F.col("hi") - F.col("lo")) / bins
+    hist = bounds.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")).join(
+        counts, "bin", "left").select(
+        F.lit("bin").alias("kind"), F.col("bin").cast("string").alias("label"),
+        F.coalesce("count", F.lit(0)).alias("count"), edge(F.col("bin") - 1).alias("min"),
+        F.lit(None).cast("double").alias("p25"), F.lit(None).cast("double").alias("median"),
+        F.lit(None).cast("double").alias("p75"), edge(F.col("bin")).alias("max"))
     by_model = valid.select(F.coalesce("model", F.lit("Unknown")).alias("label"),
                             F.col("latency_ms"))
     quarts = exact_quantiles(by_model, "latency_ms", {"p25": 0.25, "median": 0.5, "p75": 0.75},

@@ -131,11 +131,10 @@ LATENCY_DISTRIBUTION_SQL = """WITH v AS (
 b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
 k AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 20)) AS INTEGER) + 1, 20) END AS bin,
              lo, hi FROM v, b)
-SELECT 'bin' AS kind, CAST(bin AS VARCHAR) AS label, count(*) AS count,
-       any_value(lo) + (bin - 1) * (any_value(hi) - any_value(lo)) / 20 AS min,
-       NULL::DOUBLE AS p25, NULL::DOUBLE AS median, NULL::DOUBLE AS p75,
-       any_value(lo) + bin * (any_value(hi) - any_value(lo)) / 20 AS max
-FROM k GROUP BY bin
+SELECT 'bin' AS kind, CAST(n AS VARCHAR) AS label, (SELECT count(*) FROM k WHERE bin = n) AS count,
+       lo + (n - 1) * (hi - lo) / 20 AS min, NULL::DOUBLE AS p25, NULL::DOUBLE AS median, NULL::DOUBLE AS p75,
+       lo + n * (hi - lo) / 20 AS max
+FROM b, range(1, 21) AS r(n) WHERE lo IS NOT NULL
 UNION ALL
 SELECT 'box', model, count(*), min(x), quantile_cont(x, 0.25), quantile_cont(x, 0.5), quantile_cont(x, 0.75), max(x)
 FROM v GROUP BY model"""

@@ -20,19 +20,23 @@ from tallyhawk.operators import clean as cleaning
 from tallyhawk.operators import detect
 from tallyhawk.operators import memory as mem
 from tallyhawk.operators.actions import action_outbox, plan_actions
-from tallyhawk.operators.explain import build_prompts, explain_anomalies
+from tallyhawk.operators.explain import build_prompts
 from tallyhawk.plans.common import load
+from tallyhawk.plans.explanation import record_explanations
 from tallyhawk.plans.memory import memory_writes
+from tallyhawk.plans.routing import route_plans
 
 
 def ingest_snapshot(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Validate, clean and write the snapshot partitioned by order_year.
 
+    The counts of valid, invalid and missing dates are written beside it.
     Returns (snapshot read back, date parse counts).
     """
     raw = load(spark, base_dir, "order_lines")
     cleaning.require_columns(raw)
     counts = cleaning.parse_order_dates(raw)
+    counts.write.mode("errorifexists").json(os.path.join(out_dir, "date_counts"))
     path = os.path.join(out_dir, "snapshot")
     (cleaning.clean_lines(raw).write.mode("errorifexists").partitionBy("order_year").parquet(path))
     return spark.read.parquet(path), counts
@@ -54,7 +58,11 @@ def publish_detections(spark: SparkSession, clean: DataFrame, out_dir: str, top_
 def run_pipeline(spark: SparkSession, base_dir: str, out_dir: str, model: Callable[[str], str] | None,
                  send: Callable[[dict], tuple] | None, max_anomalies: int = 5, dry_run: bool = False,
                  confirm_actions: bool = True, sleep: Callable[[float], None] | None = None) -> DataFrame:
-    """One run: ingest, detect, explain the top anomalies, act; returns the manifest row."""
+    """One run: ingest, detect, explain the top anomalies, act; returns the manifest row.
+
+    All runs with the same ``out_dir`` share its model_calls and action_ledger, so
+    an action that one of them delivered isn't sent again.
+    """
     run_id = uuid.uuid4().hex
     run_dir = os.path.join(out_dir, f"run-{run_id}")
     tasks = []
@@ -83,21 +91,17 @@ def run_pipeline(spark: SparkSession, base_dir: str, out_dir: str, model: Callab
             top = anomalies.orderBy(F.col("score").desc(), "anomaly_id").limit(max_anomalies)
             state = mem.memory_state(memory_writes(spark, base_dir))
             history = mem.history_text(mem.retrieve_history(top, state), state)
-            explained = explain_anomalies(build_prompts(top, history), model, dry_run=dry_run)
-            path = os.path.join(run_dir, "enriched")
-            explained.write.mode("errorifexists").parquet(path)
-            return spark.read.parquet(path)
+            return record_explanations(build_prompts(top, history), model, os.path.join(run_dir, "enriched"),
+                                       os.path.join(out_dir, "model_calls"), dry_run)
 
         enriched = stage("Explainer", explain_stage)
 
         def act_stage():
-            plans = plan_actions(enriched.where(~F.col("skipped")))
+            plans = plan_actions(enriched.where(~F.col("skipped") & F.col("error").isNull()))
             if dry_run or not confirm_actions or send is None:
                 return action_outbox(plans, load(spark, base_dir, "action_log"))
-            audit = route_actions_from(spark, base_dir, plans, send, sleep)
-            path = os.path.join(run_dir, "actions")
-            audit.write.mode("errorifexists").json(path)
-            return spark.read.json(path)
+            return route_plans(plans, load(spark, base_dir, "action_log"),
+                               os.path.join(out_dir, "action_ledger"), send, sleep)
 
         stage("Actor", act_stage)
     except RuntimeError as exc:
@@ -114,17 +118,4 @@ def run_pipeline(spark: SparkSession, base_dir: str, out_dir: str, model: Callab
     return manifest
 
 
-def route_actions_from(spark: SparkSession, base_dir: str, plans: DataFrame,
-                       send: Callable[[dict], tuple], sleep: Callable[[float], None] | None) -> DataFrame:
-    """Route given plans (see ``plans.routing.route``) against the delivery log."""
-    from tallyhawk.operators import actions
-
-    outbox = actions.action_outbox(plans, load(spark, base_dir, "action_log"))
-    outbox = outbox.withColumn("payload", actions.sanitize_payload_map(F.col("payload")))
-    checked = outbox.join(actions.validate_payloads(outbox), "idempotency_key")
-    valid = checked.where(F.col("status") == "valid").drop("status", "missing")
-    kwargs = {"sleep": sleep} if sleep is not None else {}
-    return actions.action_audit(actions.dispatch_actions(valid, send, **kwargs))
-
-
-__all__ = ["ingest_snapshot", "publish_detections", "run_pipeline", "route_actions_from"]
+__all__ = ["ingest_snapshot", "publish_detections", "run_pipeline"]

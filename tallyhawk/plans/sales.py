@@ -8,22 +8,19 @@ from pyspark.sql import functions as F
 from tallyhawk.operators import clean as cleaning
 from tallyhawk.operators import features, kpi, profile
 from tallyhawk.plans.common import clean_order_lines, load, with_clean
+from tallyhawk.session import output_dir
+from tallyhawk.sources.files import write_csv_report, write_json_document
 
 
 def ingest_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean order lines, the snapshot every later job reads.
 
     The snapshot is written partitioned by order_year to ``out_dir`` (default: a
-    new folder under the session's shared checkpoint folder) and read back;
-    without either, the clean-lines plan is returned unwritten.
+    new folder under the session's shared checkpoint folder) and read back.
     """
     from tallyhawk.plans.pipeline import ingest_snapshot
-    from tallyhawk.session import work_dir
 
-    target = out_dir or work_dir(spark, "snapshot")
-    if target is None:
-        return clean_order_lines(spark, base_dir)
-    snapshot, _ = ingest_snapshot(spark, base_dir, target)
+    snapshot, _ = ingest_snapshot(spark, base_dir, out_dir or output_dir(spark, "snapshot"))
     return snapshot.select(*cleaning.SNAPSHOT_COLUMNS)
 
 
@@ -88,9 +85,12 @@ def kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.kpi_cards(clean_order_lines(spark, base_dir))
 
 
-def kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-row KPI payload with top lists."""
-    return kpi.kpi_report(clean_order_lines(spark, base_dir))
+def kpi_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One-row KPI payload with top lists, also written as a JSON document."""
+    payload = kpi.kpi_report(clean_order_lines(spark, base_dir))
+    row = spark.createDataFrame(payload.collect(), payload.schema)
+    write_json_document(row, out_dir or output_dir(spark, "kpi-report"))
+    return row
 
 
 def revenue_by_period(spark: SparkSession, base_dir: str, freq: str = "D") -> DataFrame:
@@ -311,8 +311,6 @@ def report_lines(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
 
 def export_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the loss report as a headed CSV file and return the rows written."""
-    from tallyhawk.sources.files import write_csv_report
-
     rows = report_lines(spark, base_dir)
     write_csv_report(rows, out_dir)
     return rows

@@ -60,6 +60,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder path that the driver and all executors share.
+
+    It lies in the shared checkpoint folder.  A session on one machine may
+    leave that unset and gets a temporary folder; on a cluster this fails.
+    """
+    import tempfile
+
+    if not checkpoint_dir(spark):
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tallyhawk-"))
+    return work_dir(spark, name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def pin(df):
     """Materialise ``df`` once so every later branch sees the same rows.
 

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk import schemas
+from tallyhawk.session import path_exists
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -17,9 +18,14 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``name`` from ``base_dir``; known tables use their explicit schema."""
+    """Read ``name`` from ``base_dir``; known tables use their explicit schema.
+
+    A known table that doesn't exist (yet) has no rows.
+    """
     reader = spark.read
     schema = schemas.TABLES.get(name)
     if schema is not None:
+        if not path_exists(spark, table_path(base_dir, name)):
+            return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))

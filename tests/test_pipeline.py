@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from tallyhawk.plans import pipeline
+from tallyhawk.plans import pipeline, routing
 from tallyhawk.plans.common import clean_order_lines
 
 
@@ -25,3 +25,28 @@ def test_dry_run_calls_nothing_and_completes(spark, data_root):
     enriched = spark.read.parquet(os.path.join(run_dir, "enriched")).collect()
     assert len(enriched) == 5
     assert all(r.confidence == "High" and r.error is None for r in enriched)
+
+
+def test_second_run_sends_nothing_again(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    received = tempfile.mkdtemp(prefix="sent-", dir="/tmp")
+
+    def good_model(prompt):
+        """Made-up answer that asks for a review, so that every anomaly gets an action."""
+        return ('```json\n{"explanation_short": "A", "explanation_full": "B", "suggested_actions": [], '
+                '"confidence": "High", "needs_human_review": true}\n```')
+
+    def send(action):
+        with open(os.path.join(received, action["idempotency_key"]), "a") as f:
+            f.write("x")
+        return 201, {}, None
+
+    for _ in range(2):
+        assert pipeline.run_pipeline(spark, base, out, good_model, send).first().status == "completed"
+    sent = [open(os.path.join(received, f)).read() for f in os.listdir(received)]
+    assert sent and set(sent) == {"x"}
+    ledger = routing.read_ledger(spark, os.path.join(out, "action_ledger"))
+    assert ledger.where("result.status = 'success'").count() == len(sent)
+    calls = spark.read.json(os.path.join(out, "model_calls"))
+    assert calls.count() == 10 and {r.status for r in calls.collect()} == {"SUCCESS"}

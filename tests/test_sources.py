@@ -4,7 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from tallyhawk.sources.files import file_encodings, read_csv_exports, read_json_document, read_jsonl
+from tallyhawk.sources.files import (file_encodings, read_csv_exports, read_json_document, read_jsonl,
+                                     write_csv_report, write_jsonl)
+from tallyhawk.sources.tables import read_table
 from tallyhawk.streaming import versioned
 
 
@@ -57,3 +59,27 @@ def test_versioned_table_keeps_old_versions(spark):
     versioned.write_version(spark.createDataFrame([(1,), (2,)], "k int"), root, 1)
     assert versioned.versions(spark, root) == [0, 1]
     assert versioned.latest(spark, root, empty).count() == 2
+
+
+def test_csv_columns_match_by_name_and_odd_files_are_read(spark, tmp_path):
+    (tmp_path / "first file.csv").write_text(' id , name \n1,"12"" pan, ""large"""\n')
+    (tmp_path / "b.csv").write_text("name,id\nx,2\n")
+    (tmp_path / "c.csv").write_text('id,name\n3,"two\nlines"\n')
+    rows = read_csv_exports(spark, str(tmp_path), multi_line=True).select("id", "name").orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [("1", '12" pan, "large"'), ("2", "x"), ("3", "two\nlines")]
+
+
+def test_report_with_quotes_reads_back(spark, tmp_path):
+    df = spark.createDataFrame([('12" pan, "large"', 1)], "name string, n int")
+    write_csv_report(df, str(tmp_path / "report"))
+    assert read_csv_exports(spark, str(tmp_path / "report")).first().name == '12" pan, "large"'
+
+
+def test_jsonl_keeps_microseconds(spark, tmp_path):
+    df = spark.sql("SELECT timestamp '2025-01-02 03:04:05.678901' AS t, cast(null AS string) AS s")
+    write_jsonl(df, str(tmp_path / "log"))
+    assert read_jsonl(spark, str(tmp_path / "log"), df.schema, strict=True).collect() == df.collect()
+
+
+def test_missing_table_is_empty(spark, tmp_path):
+    assert read_table(spark, str(tmp_path), "model_calls").count() == 0
