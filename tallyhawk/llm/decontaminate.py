@@ -20,6 +20,14 @@ MOST_WINDOWS = 500_000
 FOUND = "n_words long, ranges array<struct<word: long, word_end: long, byte: long, byte_end: long>>, items array<string>"
 _RANGES = pa.list_(pa.struct([(x, pa.int64()) for x in ("word", "word_end", "byte", "byte_end")]))
 
+#: What is left of text without its ranges. These are in bytes, so the text is cut as binary.
+_CUT = """
+  cast(aggregate(ranges, struct(0 as begin, cast('' as binary) as kept),
+    (s, x) -> struct(cast(x.byte_end as int) as begin,
+                     concat(s.kept, substring(cast(text as binary), s.begin + 1, cast(x.byte as int) - s.begin)) as kept),
+    s -> concat(s.kept, substring(cast(text as binary), s.begin + 1))) as string)
+"""
+
 
 def _window_text(words: Words, place: int, size: int) -> bytes:
     return b" ".join(words.data[words.start[k] : words.end[k]].tobytes() for k in range(place, place + size))
@@ -138,21 +146,10 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Da
     """
     found = find_passages(docs, benchmark, size)
 
-    @F.pandas_udf("string")
-    def cut(texts, ranges):
-        def one(text, gone):
-            body, begin, kept = text.encode(), 0, []
-            for x in gone:
-                kept.append(body[begin : x["byte"]])
-                begin = x["byte_end"]
-            return b"".join([*kept, body[begin:]]).decode()
-
-        return texts.combine(ranges, lambda text, gone: one(text, gone) if text is not None and len(gone) else text)
-
     hit = F.size("ranges") > 0
     covered = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, x: n + x["word_end"] - x["word"])
     kept = found.filter(~hit | (covered < F.col("n_words"))).withColumn("hit", hit)
-    kept = kept.withColumn("text", cut("text", "ranges"))
+    kept = kept.withColumn("text", F.when(F.col("hit"), F.expr(_CUT)).otherwise(F.col("text")))
     new = {"text": F.col("text"), "n_chars": F.when(F.col("hit"), F.length("text")).otherwise(F.col("doc.n_chars")) if "n_chars" in docs.columns else None}
     return kept.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col("doc").getField(c).alias(c) for c in docs.columns])
 

@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from tallyhawk.llm.words import text_blocks
 
 #: Bytes of text that are encoded at a time.
-BLOCK_BYTES = 16 << 20
-#: Words whose ids a worker remembers (about 100 MB); words beyond it are encoded once for each block.
-REMEMBERED = 500_000
+BLOCK_BYTES = 4 << 20
+#: Words whose ids a worker remembers (about 60 MB); words beyond it are encoded once for each block.
+REMEMBERED = 300_000
 #: A character that is a token of its own; words that hold it are encoded apart.
 _MARK = "\x01"
 _AT_A_TIME = 64
