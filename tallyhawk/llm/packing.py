@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.store import saved
-from tallyhawk.llm.tokens import encode_texts, tokenizer_path, word_encoder
+from tallyhawk.llm.tokens import WordEncoder, encode_texts, tokenizer_path
 
 #: Equal sequences: how many there are, and (length, copies) of the pieces in each, in order.
 Run = tuple[int, list[tuple[int, int]]]
@@ -120,7 +120,7 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Data
     body = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = word_encoder(body.value), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = WordEncoder(body.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for begin, ids, first in encode_texts(encoder, batch.column("text")):
                 owner, found = [], []

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.store import shared_path
-from tallyhawk.llm.tokens import encode_texts, tokenizer_path, word_encoder
+from tallyhawk.llm.tokens import WordEncoder, encode_texts, tokenizer_path
 
 BLOCK_IDS = 1 << 16
 
@@ -57,7 +57,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, bi
     body = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, chunk, before = word_encoder(body.value), TaskContext.get().partitionId(), 0, 0
+        encoder, part, chunk, before = WordEncoder(body.value), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             kinds = pa.schema({"part": pa.int64(), "chunk": pa.int64(), "before": pa.int64(), "doc_ids": pa.list_(batch.schema.field("doc_id").type), "counts": pa.list_(pa.int64()), "blocks": pa.list_(pa.list_(pa.binary()))})
             for begin, ids, first in encode_texts(encoder, batch.column("text")):

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 MOST_LABELLED = 20_000
 #: Entries that the lexicon may have.
 MOST_ENTRIES = 5_000
+#: Documents whose words are counted together before the counts are passed on.
+_DOCS_AT_A_TIME = 500
 #: Lengths of the word beginnings that can be entries, besides whole words.
 STEMS = (5, 7)
 
@@ -76,12 +78,14 @@ def _stem_counts(labelled: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (Counter(), Counter())
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                words = set(fold(text).split())
-                found[toxic].update({f" {w} " for w in words} | {f" {w[:k]}" for w in words for k in STEMS if len(w) >= k})
-            for toxic, counts in enumerate(found):
-                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array([toxic] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())], names=["entry", "toxic", "docs"])
+            for begin in range(0, batch.num_rows, _DOCS_AT_A_TIME):
+                part = batch.slice(begin, _DOCS_AT_A_TIME)
+                found = (Counter(), Counter())
+                for text, toxic in zip(part.column("text"), part.column("toxic").to_pylist(), strict=True):
+                    words = set(fold(text.as_py()).split())
+                    found[toxic].update({f" {w} " for w in words} | {f" {w[:k]}" for w in words for k in STEMS if len(w) >= k})
+                for toxic, counts in enumerate(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array([toxic] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())], names=["entry", "toxic", "docs"])
 
     sums = labelled.select("text", "toxic").mapInArrow(rows, "entry string, toxic int, docs long").groupBy("entry")
     return sums.agg(F.sum(F.col("docs") * F.col("toxic")).alias("toxic"), F.sum(F.col("docs") * (1 - F.col("toxic"))).alias("other"))
