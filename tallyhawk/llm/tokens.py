@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tallyhawk.llm.words import text_blocks
 
 #: Bytes of text that are encoded at a time.
 BLOCK_BYTES = 4 << 20
-#: Words whose ids a task remembers (about 60 MB); words beyond it are encoded once for each block.
+#: Words whose ids a worker remembers (about 60 MB); words beyond it are encoded once for each block.
 REMEMBERED = 300_000
 #: A character that is a token of its own; words that hold it are encoded apart.
 _MARK = "\x01"
@@ -80,6 +81,12 @@ class WordEncoder:
         return out, np.concatenate([[0], ends])[places - places[0]]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(body: str) -> WordEncoder:
+    """The encoder of this Python worker; later tasks find the words it knows."""
+    return WordEncoder(body)
+
+
 def encode_texts(encoder: WordEncoder, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each block of texts: the place of its first text, all ids, and the place of each text's first id."""
     for begin, block in text_blocks(texts, BLOCK_BYTES):
