@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.store import saved
-from tallyhawk.llm.words import BETWEEN_SPACES, hash_words, mix, text_blocks
+from tallyhawk.llm.words import BETWEEN_SPACES, hash_words, text_blocks
 
 #: Words and word pairs that make up less of the corpus are not modelled one by one, which bounds both at a million.
 LEAST_SHARE = 1e-6
@@ -22,9 +22,10 @@ RARE = np.uint64(1)
 _AT_A_TIME = 1 << 22
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """Hash of each word with the one before it."""
-    return mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+def _places(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Place of each word in the sorted vocabulary; words that aren't there have that of RARE."""
+    at, known = _known(words, vocabulary)
+    return np.where(known, at, np.searchsorted(vocabulary, RARE))
 
 
 def _known(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,42 +35,41 @@ def _known(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _counts(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
-    """How often each word occurs or, given a vocabulary, each pair of neighbours: gram, first, second, n."""
+    """How often each word occurs or, given a vocabulary, each pair of neighbours: gram, n.
+
+    The gram of a pair is the first word's place in the vocabulary times its size, plus the second word's place.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[np.ndarray] = []
 
         def sums() -> pa.RecordBatch:
-            grams, first, second = (np.concatenate(x) for x in zip(*held, strict=True))
-            values, at, n = np.unique(grams, return_index=True, return_counts=True)
+            values, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (values, first[at], second[at], n)], names=["gram", "first", "second", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
         for batch in batches:
             for _, texts in text_blocks(batch.column("text")):
                 words = hash_words(texts, BETWEEN_SPACES)
                 grams = words.hashes
                 if shared.value is None:
-                    held.append((grams, grams, grams))
+                    held.append(grams)
                 elif len(grams) > 1:
-                    grams = np.where(_known(grams, shared.value)[1], grams, RARE)
+                    at = _places(grams, shared.value)
                     inside = np.ones(len(grams) - 1, bool)
                     inside[np.setdiff1d(words.first, [0, len(grams)]) - 1] = False
-                    held.append((_pairs(grams)[inside], grams[:-1][inside], grams[1:][inside]))
-                if sum(len(x[0]) for x in held) > _AT_A_TIME:
+                    held.append((at[:-1] * len(shared.value) + at[1:])[inside])
+                if sum(map(len, held)) > _AT_A_TIME:
                     yield sums()
         if held:
             yield sums()
 
-    sums = docs.select("text").mapInArrow(rows, "gram long, first long, second long, n long")
-    if vocabulary is None:
-        return sums.groupBy("gram").agg(F.sum("n").alias("n"))
-    return sums.groupBy("gram").agg(F.first("first").alias("first"), F.first("second").alias("second"), F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(rows, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _models(background: DataFrame, target: DataFrame) -> dict[str, np.ndarray]:
-    """Log probabilities of frequent words and pairs in both models, as arrays that are sorted by hash.
+    """Log probabilities of frequent words and pairs in both models, as sorted arrays.
 
     Both models have the words that make up at least LEAST_SHARE of the background; RARE is the sum of all others.
     """
@@ -85,29 +85,27 @@ def _models(background: DataFrame, target: DataFrame) -> dict[str, np.ndarray]:
 
     near = _counts(target, vocabulary).select("gram", F.col("n").alias("m"))
     pairs = _counts(background, vocabulary).filter(F.col("n") >= least).join(near, "gram", "left").fillna(0, ["m"])
-    pairs = pairs.select("gram", "first", "second", "n", "m").toPandas().to_numpy(np.int64).reshape(-1, 5)
-    pairs = pairs[np.argsort(pairs[:, 0].view(np.uint64))]
-    first, second = (np.searchsorted(vocabulary, np.ascontiguousarray(pairs[:, k]).view(np.uint64)) for k in (1, 2))
-    own = pairs[:, 3:] / np.maximum(table[first, 1:], 1)
+    pairs = pairs.orderBy("gram").toPandas().to_numpy(np.int64).reshape(-1, 3)
+    first, second = np.divmod(pairs[:, 0], len(vocabulary))
+    own = pairs[:, 1:] / np.maximum(table[first, 1:], 1)
     return {
         "words": vocabulary,
         "word_bits": -np.log2(chance),
-        "pairs": np.ascontiguousarray(pairs[:, 0]).view(np.uint64),
+        "pairs": np.ascontiguousarray(pairs[:, 0]),
         "pair_bits": -np.log2(PAIR_WEIGHT * own + (1 - PAIR_WEIGHT) * chance[second]),
     }
 
 
 def _bits(words: np.ndarray, first: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
     """Bits of each word in the background and the target model; first has the places at which texts begin."""
-    at, known = _known(words, model["words"])
-    at[~known] = np.searchsorted(model["words"], RARE)
+    at = _places(words, model["words"])
     bits = model["word_bits"][at]
     if len(words) > 1:
         inside = np.ones(len(words), bool)
         inside[first[first < len(words)]] = False
         bits[inside] -= np.log2(1 - PAIR_WEIGHT)
         if len(model["pairs"]):
-            place, there = _known(_pairs(model["words"][at]), model["pairs"])
+            place, there = _known(at[:-1] * len(model["words"]) + at[1:], model["pairs"])
             there &= inside[1:]
             bits[1:][there] = model["pair_bits"][place[there]]
     return bits
