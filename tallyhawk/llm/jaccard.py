@@ -167,7 +167,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     groups = components(linked.unionByName(more)).withColumnRenamed("node", "key")
 
     labelled = signed.join(groups, "key", "left").select("doc_id", "n", F.coalesce("root", "key").alias("root"))
-    names = labelled.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    names = saved(labelled.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")), "names")  # a large group's join can then be split
     return labelled.join(names, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
