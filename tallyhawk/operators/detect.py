@@ -264,3 +264,12 @@ def anomaly_payload(anomalies: DataFrame, n: int = 50) -> DataFrame:
         "anomaly_count",
         F.transform("items", lambda e: F.struct(e["anomaly_id"].alias("anomaly_id"),
                                                 e["score"].alias("score"))).alias("top"))
+
+
+def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Anomalies that only one of two detections holds: 'added' if the later one, else 'withdrawn'."""
+    key = ["detector", "level", "entity_id", "period_start"]
+    rest = ["anomaly_id", "value", "expected", "score"]
+    added = after.join(before.select(*key), key, "left_anti").withColumn("change", F.lit("added"))
+    withdrawn = before.join(after.select(*key), key, "left_anti").withColumn("change", F.lit("withdrawn"))
+    return added.unionByName(withdrawn).select("change", *key, *rest)

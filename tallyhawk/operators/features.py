@@ -6,8 +6,7 @@ the work stays spread over balanced blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import Window
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.operators.ordering import blocked_window
@@ -52,12 +51,28 @@ def lag_growth(clean: DataFrame, lag: int = 1, value: str = "sales") -> DataFram
         return {"lag": F.lag(value, lag).over(w)}
 
     out = blocked_window(src, LINE_ORDER, lag, compute)
-    x, prev = F.col(value), F.col("lag")
+    return out.select("line_id", "order_date", value, *_lag_and_growth(F.col(value), F.col("lag")))
+
+
+def _lag_and_growth(x: Column, prev: Column) -> list[Column]:
     growth = (F.when(prev == 0,
                      F.when(x == 0, F.lit(0.0))
                      .when(x > 0, F.lit(float("inf")))
                      .when(x < 0, F.lit(float("-inf"))))
               .otherwise((x - prev) / prev * 100))
-    return out.select("line_id", "order_date", value,
-                      F.coalesce(prev, F.lit(0.0)).alias("lag"),
-                      F.coalesce(growth, F.lit(0.0)).alias("growth"))
+    return [F.coalesce(prev, F.lit(0.0)).alias("lag"), F.coalesce(growth, F.lit(0.0)).alias("growth")]
+
+
+def feature_table(clean: DataFrame, window: int = 3) -> DataFrame:
+    """Clean lines with quarter, weekday, rolling mean of sales, lag and growth.
+
+    One pass in (order_date, line_id) order computes all row-window features.
+    """
+    def compute(w: Window):
+        return {"rolling_mean": F.avg("sales").over(w.rowsBetween(-(window - 1), 0)),
+                "lag": F.lag("sales").over(w)}
+
+    out = blocked_window(clean, LINE_ORDER, max(window - 1, 1), compute)
+    return out.select(*clean.columns, F.quarter("order_date").alias("quarter"),
+                      F.date_format("order_date", "EEEE").alias("weekday"), "rolling_mean",
+                      *_lag_and_growth(F.col("sales"), F.col("lag")))

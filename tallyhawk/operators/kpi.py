@@ -124,12 +124,13 @@ def top_by(clean: DataFrame, dim: str, value: str = "sales", n: int = 10) -> Dat
                       F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
 
 
-def loss_lines(clean: DataFrame, n: int = 20) -> DataFrame:
+def loss_lines(clean: DataFrame, n: int = 20,
+               columns: tuple[str, ...] = ("order_id", "order_date", "profit")) -> DataFrame:
     """The ``n`` lines with the most negative profit, ties by line_id."""
     order = [F.col("profit"), F.col("line_id")]
     top = clean.where(F.col("profit") < 0).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "line_id", "order_id", "order_date", "profit")
+                      "line_id", *columns)
 
 
 def _sorted_list(top: DataFrame, key: list[Column], fields: list[str], name: str) -> DataFrame:

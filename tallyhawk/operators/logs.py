@@ -142,7 +142,7 @@ def call_audit(calls: DataFrame, responses: DataFrame) -> DataFrame:
 def call_response_lookup(calls: DataFrame, responses: DataFrame) -> DataFrame:
     """The latest call's prompt (first 1,000 characters) and its current response."""
     latest = calls.orderBy(F.col("call_ts").desc(), F.col("prompt_hash")).limit(1)
-    current = current_responses(responses)
+    current = current_responses(responses.join(F.broadcast(latest.select("prompt_hash")), "prompt_hash", "left_semi"))
     return latest.join(current, "prompt_hash", "left").select(
         "call_ts", "prompt_hash", F.substring("prompt", 1, 1000).alias("prompt"), "response")
 
@@ -203,3 +203,21 @@ def memory_op_stats(memory_writes: DataFrame, memory_queries: DataFrame,
         "upserts", "rejected", "deletes",
         memory_queries.agg(F.count(F.lit(1))).scalar().alias("queries"),
         lost.agg(F.count(F.lit(1))).scalar().alias("expired_or_evicted"))
+
+
+def anomaly_case_file(explained: DataFrame, calls: DataFrame, actions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per anomaly that any of the tables names: its calls, latest explanation, actions and ratings."""
+    key = "anomaly_id"
+    rated = F.when(F.col("human_score").between(1, 5), F.col("human_score"))
+    latest = F.when(F.col("error").isNull(), F.struct("explained_at", "explanation_id"))
+    texts = explained.groupBy(key).agg(
+        F.max_by(F.struct("score", "confidence", "explanation_short"), latest).alias("e"))
+    called = calls.groupBy(key).agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status") == "FAILED").alias("failed_calls"))
+    sent = actions.groupBy(key, "action_id").agg(
+        F.bool_or(F.coalesce(F.col("result.status") == "success", F.lit(False))).alias("ok"))
+    sent = sent.groupBy(key).agg(F.count(F.lit(1)).alias("actions"), F.count_if("ok").alias("delivered"))
+    ratings = reviews.groupBy(key).agg(F.count(rated).alias("ratings"), F.avg(rated).alias("mean_rating"))
+    found = texts.join(called, key, "full").join(sent, key, "full").join(ratings, key, "full")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return found.select(key, count("calls"), count("failed_calls"), "e.score", "e.confidence", "e.explanation_short",
+                        count("actions"), count("delivered"), count("ratings"), "mean_rating")

@@ -1,11 +1,12 @@
 """Exact quantiles by distributed rank selection.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task.  Here values are range-partitioned into blocks (sampling balances the
-blocks even when one group holds most rows), each block is counted, running
-offsets over the small block table locate the blocks holding the target
-ranks, and only those blocks are numbered.  Interpolation is linear between
-the order statistics at positions floor((n-1)q) and the next one.
+task.  Here equal values are counted first, so that a frequent value is one
+row.  The distinct values are range-partitioned into blocks (sampling balances
+the blocks even when one group holds most of them), running offsets over the
+small block table locate the blocks holding the target ranks, and only in
+those blocks are the counts added up.  Interpolation is linear between the
+order statistics at positions floor((n-1)q) and the next one.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
 
     Null values are ignored (NaN should be removed by the caller).
     """
-    group = list(group or [])
-    v = df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("v"))
+    if not group:
+        return exact_quantiles(df.withColumn("_all", F.lit(0)), value, probs, ["_all"], blocks).drop("_all")
+    v = (df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("v"))
+         .groupBy(*group, "v").agg(F.count(F.lit(1)).alias("times")))
     ranged = pin(v.repartitionByRange(_num_blocks(df, blocks), *group, "v")
                  .withColumn("blk", F.spark_partition_id()))
-    counts = ranged.groupBy(*group, "blk").agg(F.count(F.lit(1)).alias("cnt"))
-    gw = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
+    counts = ranged.groupBy(*group, "blk").agg(F.sum("times").alias("cnt"))
+    gw = Window.partitionBy(*group)
     counts = counts.select(
         *group, "blk", "cnt",
         (F.sum("cnt").over(gw.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)))
@@ -54,10 +57,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("cnt")))
     wanted = located.select(*group, "blk").distinct()
     chosen = ranged.join(wanted, group + ["blk"], "left_semi")
-    bw = Window.partitionBy(*group, "blk").orderBy("v")
-    numbered = chosen.select(*group, "blk", "v", (F.row_number().over(bw) - 1).alias("local"))
+    bw = Window.partitionBy(*group, "blk").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = chosen.select(*group, "blk", "v", "times", F.sum("times").over(bw).alias("upto"))
     picked = located.join(numbered, group + ["blk"], "inner").where(
-        F.col("local") == F.col("rank") - F.col("before"))
+        (F.col("rank") - F.col("before") < F.col("upto"))
+        & (F.col("rank") - F.col("before") >= F.col("upto") - F.col("times")))
     per_name = picked.groupBy(*group, "n", "name", "h").agg(
         F.min_by("v", "rank").alias("lo"), F.max_by("v", "rank").alias("hi"))
     interp = per_name.select(*group, "n", "name",

@@ -138,3 +138,23 @@ FROM b, range(1, 21) AS r(n) WHERE lo IS NOT NULL
 UNION ALL
 SELECT 'box', model, count(*), min(x), quantile_cont(x, 0.25), quantile_cont(x, 0.5), quantile_cont(x, 0.75), max(x)
 FROM v GROUP BY model"""
+
+
+def anomaly_case_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything the logs hold about each anomaly, in one row."""
+    return logs.anomaly_case_file(*[load(spark, base_dir, x) for x in ("explained_anomalies", "model_calls", "action_log", "reviews")])
+
+
+ANOMALY_CASE_FILE_SQL = """WITH ids AS (
+  SELECT anomaly_id FROM explained_anomalies UNION SELECT anomaly_id FROM model_calls
+  UNION SELECT anomaly_id FROM action_log UNION SELECT anomaly_id FROM reviews),
+texts AS (SELECT DISTINCT ON (anomaly_id) * FROM explained_anomalies WHERE error IS NULL
+          ORDER BY anomaly_id, explained_at DESC, explanation_id DESC)
+SELECT anomaly_id, (SELECT count(*) FROM model_calls c WHERE c.anomaly_id = ids.anomaly_id) AS calls,
+  (SELECT count(*) FROM model_calls c WHERE c.anomaly_id = ids.anomaly_id AND status = 'FAILED') AS failed_calls,
+  texts.score, texts.confidence, texts.explanation_short,
+  (SELECT count(DISTINCT action_id) FROM action_log a WHERE a.anomaly_id = ids.anomaly_id) AS actions,
+  (SELECT count(DISTINCT action_id) FROM action_log a WHERE a.anomaly_id = ids.anomaly_id AND result.status = 'success') AS delivered,
+  (SELECT count(*) FROM reviews r WHERE r.anomaly_id = ids.anomaly_id AND human_score BETWEEN 1 AND 5) AS ratings,
+  (SELECT avg(human_score) FROM reviews r WHERE r.anomaly_id = ids.anomaly_id AND human_score BETWEEN 1 AND 5) AS mean_rating
+FROM ids LEFT JOIN texts USING (anomaly_id)"""

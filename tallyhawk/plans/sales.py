@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.operators import clean as cleaning
 from tallyhawk.operators import features, kpi, profile
 from tallyhawk.plans.common import clean_order_lines, load, with_clean
-from tallyhawk.session import output_dir
+from tallyhawk.schemas import ORDER_LINES
+from tallyhawk.session import output_dir, path_exists
 from tallyhawk.sources.files import write_csv_report, write_json_document
 
 
@@ -24,6 +27,25 @@ def ingest_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     return snapshot.select(*cleaning.SNAPSHOT_COLUMNS)
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The stored snapshot; no rows, but the same columns, if nothing exists at ``path``.
+
+    Any other fault of the read fails the job.
+    """
+    if not path_exists(spark, path):
+        return cleaning.clean_lines(spark.createDataFrame([], ORDER_LINES)).select(*cleaning.SNAPSHOT_COLUMNS)
+    return spark.read.parquet(path).select(*cleaning.SNAPSHOT_COLUMNS)
+
+
+def feature_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean lines with calendar, rolling and lag features, and return what was written."""
+    lines = clean_order_lines(spark, base_dir).select(*cleaning.SNAPSHOT_COLUMNS)
+    table = features.feature_table(lines)
+    path = out_dir or output_dir(spark, "features")
+    table.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def validate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which required sales columns the raw order lines carry."""
     return cleaning.validate_columns(load(spark, base_dir, "order_lines"))
@@ -333,3 +355,47 @@ SELECT round(rev, 2) AS revenue, round(prof, 2) AS profit, orders,
   (SELECT list(struct_pack(line_id := line_id, order_id := order_id, profit := profit) ORDER BY profit, line_id)[1:10]
      FROM clean WHERE profit < 0) AS worst_losses
 FROM k""")
+
+FEATURE_TABLE_SQL = with_clean("""SELECT line_id, order_id, order_date, ship_date, ship_mode, customer_id, segment,
+  region, city, product_id, category, sub_category, product_name, sales, quantity, discount, profit, order_year,
+  order_month, CAST(quarter(order_date) AS INTEGER) AS quarter, dayname(order_date) AS weekday, rolling_mean,
+  coalesce(lag, 0.0) AS lag,
+  coalesce(CASE WHEN lag = 0 THEN CASE WHEN sales = 0 THEN 0.0 WHEN sales > 0 THEN 'inf'::DOUBLE
+                                       WHEN sales < 0 THEN '-inf'::DOUBLE END
+                ELSE (sales - lag) / lag * 100 END, 0.0) AS growth
+FROM (SELECT *, lag(sales) OVER (ORDER BY order_date, line_id) AS lag,
+             avg(sales) OVER (ORDER BY order_date, line_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_mean
+      FROM clean)""")
+
+
+def kpi_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 20) -> DataFrame:
+    """Publish loss lines and daily revenue outliers as CSV files and the KPI payload as JSON.
+
+    Each publication is a new, complete version under ``out_dir``; the one with the
+    highest number is current, so readers never see half-written files.  Returns
+    the records of both lists as read back from the files.
+    """
+    clean = clean_order_lines(spark, base_dir)
+    version = f"{out_dir or output_dir(spark, 'kpi-exports')}/v={time.time_ns()}"
+    columns = ("order_id", "customer_id", "category", "sales", "profit", "discount")
+    losses = kpi.loss_lines(clean, n, columns)
+    zscores = kpi.revenue_zscore(kpi.value_by_period(clean, "sales", "D"))
+    outliers = kpi.top_zscore_periods(zscores, n).withColumnRenamed("period", "day")
+    back = []
+    for name, rows in (("loss_lines", losses), ("outliers", outliers)):
+        write_csv_report(rows, f"{version}/{name}")
+        back.append(spark.read.schema(rows.schema).option("header", True).option("escape", '"')
+                    .option("multiLine", True).csv(f"{version}/{name}"))
+    losses, outliers = back
+    first = outliers.where("rank <= 5").agg(F.sort_array(F.collect_list(F.struct("rank", "day", "value", "z"))).alias("top"))
+    first = first.select(F.transform("top", lambda x: F.struct(x["day"].alias("day"), x["value"].alias("value"), x["z"].alias("z"))))
+    write_json_document(kpi.kpi_report(clean).withColumn("daily_outliers", first.scalar()), f"{version}/payload")
+    return losses.select(F.lit("loss_lines").alias("export"), "rank", F.col("line_id").cast("string").alias("label"),
+                         F.col("profit").alias("value"), F.lit(None).cast("double").alias("z")).unionByName(
+        outliers.select(F.lit("outliers").alias("export"), "rank", F.col("day").cast("string").alias("label"), "value", "z"))
+
+
+KPI_EXPORTS_SQL = f"""SELECT 'loss_lines' AS export, rank, CAST(line_id AS VARCHAR) AS label, profit AS value, NULL::DOUBLE AS z
+FROM ({LOSS_LINES_SQL})
+UNION ALL
+SELECT 'outliers', rank, strftime(period, '%Y-%m-%d'), value, z FROM ({TOP_ZSCORE_PERIODS_SQL.replace("LIMIT 10", "LIMIT 20")})"""
