@@ -79,16 +79,19 @@ def read_region_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_snapshot_upsert(spark: SparkSession, source_dir: str, snapshot_dir: str, checkpoint: str,
                           files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
-    """Merge arriving loads into the clean snapshot by line_id (one row per id)."""
+    """Merge arriving loads into the clean snapshot by line_id (one row per id).
+
+    Lines never change once loaded, so a load adds a version with the lines that
+    earlier ones lack. Of those, only the range of ids that the load touches is read.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
         new = clean_lines(batch).dropDuplicates(["line_id"])
         found = [v for v in versioned.versions(spark, snapshot_dir) if v < batch_id]
         if found:
-            prev = spark.read.parquet(f"{snapshot_dir}/v={found[-1]}")
-            merged = prev.join(new.select("line_id"), "line_id", "left_anti").unionByName(new)
-        else:
-            merged = new
-        versioned.write_version(merged, snapshot_dir, batch_id)
+            low, high = batch.agg(F.min("line_id"), F.max("line_id")).first()
+            known = _read_versions(spark, snapshot_dir, found).where(F.col("line_id").between(low, high))
+            new = new.join(known.select("line_id"), "line_id", "left_anti")
+        versioned.write_version(new, snapshot_dir, batch_id)
 
     writer = order_line_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(each) \
         .option("checkpointLocation", checkpoint)
@@ -100,7 +103,11 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     found = versioned.versions(spark, snapshot_dir)
     if not found:
         raise FileNotFoundError(f"no snapshot version under {snapshot_dir}")
-    return spark.read.parquet(f"{snapshot_dir}/v={found[-1]}")
+    return _read_versions(spark, snapshot_dir, found)
+
+
+def _read_versions(spark: SparkSession, snapshot_dir: str, found: list[int]) -> DataFrame:
+    return spark.read.parquet(*[f"{snapshot_dir}/v={v}" for v in found])
 
 
 # Reference SQL (DuckDB) of the final stream results over the whole input.
