@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,11 +125,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
 def _with_features(docs: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    @F.pandas_udf("array<double>")
-    def weigh(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def weigh(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = shared.value.matcher()
         for texts in parts:
-            yield pd.Series([features(matcher, x) for x in texts])
+            yield pa.array([features(matcher, x.as_py()) for x in texts], pa.list_(pa.float64()))
 
     return docs.select(*columns, weigh("text").alias("features"))
 
@@ -151,15 +150,15 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add column toxicity, from 0 to 1, to docs; a text without entries (or null) gets the lowest score there is."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, matcher = shared.value, shared.value.matcher()
         for texts in parts:
             if not known.model:
-                yield pd.Series(np.zeros(len(texts)))
+                yield pa.array(np.zeros(len(texts)))
                 continue
-            x = np.array([features(matcher, t) for t in texts], float).reshape(-1, 3)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(known.model[0] + x @ np.array(known.model[1:]), -30, 30))))
+            x = np.array([features(matcher, t.as_py()) for t in texts], float).reshape(-1, 3)
+            yield pa.array(1 / (1 + np.exp(-np.clip(known.model[0] + x @ np.array(known.model[1:]), -30, 30))))
 
     return docs.withColumn("toxicity", score("text"))
 
