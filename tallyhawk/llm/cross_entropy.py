@@ -6,138 +6,181 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.store import saved
-from tallyhawk.llm.words import BETWEEN_SPACES, hash_words, text_blocks
+from tallyhawk.llm.store import in_filter, key_filter, saved
+from tallyhawk.llm.words import BETWEEN_SPACES, hash_words, mix, text_blocks
 
-#: Words and word pairs that make up less of the corpus are not modelled one by one, which bounds both at a million.
-LEAST_SHARE = 1e-6
 #: Weight of a word pair's own probability; the rest is the word's.
 PAIR_WEIGHT = 0.7
-#: The one word that stands for all rare ones.
-RARE = np.uint64(1)
-#: Counts that a task collects before it passes their sums on.
-_AT_A_TIME = 1 << 22
+#: Words after which a chunk of texts ends; a text is never cut.
+CHUNK_WORDS = 1 << 20
+#: Distinct words and pairs, summed over chunks, that are counted together.
+BUCKET_GRAMS = 1 << 20
 
+_CHUNK = "n_grams long, sizes binary, words binary, places binary"
+_COUNTS = "chunk long, bucket long, n binary, m binary, totals array<long>"
 
-def _places(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Place of each word in the sorted vocabulary; words that aren't there have that of RARE."""
-    at, known = _known(words, vocabulary)
-    return np.where(known, at, np.searchsorted(vocabulary, RARE))
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compress 64-bit values, with bytes of equal rank side by side."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-def _known(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each word in the sorted vocabulary, and whether it is there."""
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return at, vocabulary[at] == words
 
+def _unpacked(body: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(body), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
-def _counts(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
-    """How often each word occurs or, given a vocabulary, each pair of neighbours: gram, n.
 
-    The gram of a pair is the first word's place in the vocabulary times its size, plus the second word's place.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _chunks(docs: DataFrame) -> DataFrame:
+    """Texts as chunks: doc_ids, words in each text, distinct words (hashes, ascending), and each word's place in these."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids: list[pa.Array] = []
+        sizes: list[np.ndarray] = []
         held: list[np.ndarray] = []
 
-        def sums() -> pa.RecordBatch:
-            values, n = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["gram", "n"])
+        def chunk() -> pa.RecordBatch:
+            words, places = np.unique(np.concatenate(held), return_inverse=True)
+            counts, own = np.concatenate(sizes), pa.concat_arrays(ids)
+            n_grams = len(words) + len(_pairs(places, counts, len(words))[0])
+            for x in (ids, sizes, held):
+                x.clear()
+            columns = [pa.array([n_grams], pa.int64()), *[pa.array([_packed(x)], pa.binary()) for x in (counts, words, places)]]
+            return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own), *columns], names=["doc_ids", "n_grams", "sizes", "words", "places"])
 
         for batch in batches:
-            for _, texts in text_blocks(batch.column("text")):
+            for begin, texts in text_blocks(batch.column("text")):
                 words = hash_words(texts, BETWEEN_SPACES)
-                grams = words.hashes
-                if shared.value is None:
-                    held.append(grams)
-                elif len(grams) > 1:
-                    at = _places(grams, shared.value)
-                    inside = np.ones(len(grams) - 1, bool)
-                    inside[np.setdiff1d(words.first, [0, len(grams)]) - 1] = False
-                    held.append((at[:-1] * len(shared.value) + at[1:])[inside])
-                if sum(map(len, held)) > _AT_A_TIME:
-                    yield sums()
+                ids.append(batch.column("doc_id").slice(begin, len(texts)))
+                sizes.append(np.diff(words.first).astype(np.int64))
+                held.append(words.hashes | np.uint64(1))
+                if sum(map(len, held)) >= CHUNK_WORDS:
+                    yield chunk()
         if held:
-            yield sums()
+            yield chunk()
 
-    return docs.select("text").mapInArrow(rows, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", "text").mapInArrow(rows, f"doc_ids array<{kind}>, {_CHUNK}")
+    return found.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _models(background: DataFrame, target: DataFrame) -> dict[str, np.ndarray]:
-    """Log probabilities of frequent words and pairs in both models, as sorted arrays.
+def _pairs(places: np.ndarray, sizes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbours (first place times n_words plus second), the pair of each word that ends one, and which do."""
+    ends = np.ones(len(places), bool)
+    first = np.cumsum(sizes) - sizes
+    ends[first[first < len(places)]] = False
+    second = np.flatnonzero(ends)
+    return *np.unique(places[second - 1] * n_words + places[second], return_inverse=True), ends
 
-    Both models have the words that make up at least LEAST_SHARE of the background; RARE is the sum of all others.
-    """
-    words = saved(_counts(background).join(_counts(target).withColumnRenamed("n", "m"), "gram", "left").fillna(0, ["m"]), "words")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("m"), F.lit(0))).first()
-    least = max(2, LEAST_SHARE * total[0])
-    table = words.filter(F.col("n") >= least).toPandas().to_numpy(np.int64).reshape(-1, 3)
-    rare = [int(RARE), *(total[k] - int(table[:, k + 1].sum()) for k in (0, 1))]
-    table = np.concatenate([table, np.array([rare], np.int64)])
-    table = table[np.argsort(table[:, 0].view(np.uint64))]
-    vocabulary = np.ascontiguousarray(table[:, 0]).view(np.uint64)
-    chance = (table[:, 1:] + 0.5) / (table[:, 1:].sum(axis=0) + 0.5 * len(table))
-
-    near = _counts(target, vocabulary).select("gram", F.col("n").alias("m"))
-    pairs = _counts(background, vocabulary).filter(F.col("n") >= least).join(near, "gram", "left").fillna(0, ["m"])
-    pairs = pairs.orderBy("gram").toPandas().to_numpy(np.int64).reshape(-1, 3)
-    first, second = np.divmod(pairs[:, 0], len(vocabulary))
-    own = pairs[:, 1:] / np.maximum(table[first, 1:], 1)
-    return {
-        "words": vocabulary,
-        "word_bits": -np.log2(chance),
-        "pairs": np.ascontiguousarray(pairs[:, 0]),
-        "pair_bits": -np.log2(PAIR_WEIGHT * own + (1 - PAIR_WEIGHT) * chance[second]),
-    }
-
-
-def _bits(words: np.ndarray, first: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
-    """Bits of each word in the background and the target model; first has the places at which texts begin."""
-    at = _places(words, model["words"])
-    bits = model["word_bits"][at]
-    if len(words) > 1:
-        inside = np.ones(len(words), bool)
-        inside[first[first < len(words)]] = False
-        bits[inside] -= np.log2(1 - PAIR_WEIGHT)
-        if len(model["pairs"]):
-            place, there = _known(at[:-1] * len(model["words"]) + at[1:], model["pairs"])
-            there &= inside[1:]
-            bits[1:][there] = model["pair_bits"][place[there]]
-    return bits
 
+def _grams(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Hashes of words, which are odd, and then of pairs, which are even."""
+    first, second = np.divmod(pairs, max(1, len(words)))
+    return np.concatenate([words, mix(mix(words[first]) + words[second]) & ~np.uint64(1)])
 
-def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Cross-entropy difference of each document: doc_id, n_words, target_bits, background_bits and difference.
 
-    Word-pair models of the texts in target and of all docs share one vocabulary. Bits are means per word; the lower
-    difference is (target less background), the more a document is like the target. Texts without words (or null) have
-    no bits and difference 0. Words stand between ASCII white space, A-Z in lower case. All texts are counted whole. An
-    empty target makes every word equally likely there.
-    """
-    model = docs.sparkSession.sparkContext.broadcast(_models(docs, target))
+def _asked(chunks: DataFrame, buckets: int, target: bool) -> DataFrame:
+    """What each chunk has for each bucket of hashes: its grams in ascending order, and how often they occur there."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, texts in text_blocks(batch.column("text")):
-                words = hash_words(texts, BETWEEN_SPACES)
-                sums = np.concatenate([np.zeros((1, 2)), np.cumsum(_bits(words.hashes, words.first, model.value), axis=0)]) if len(words.hashes) else np.zeros((1, 2))
-                n = np.diff(words.first)
-                means = (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(n, 1)[:, None]
-                empty = n == 0
-                columns = [pa.array(means[:, 1], mask=empty), pa.array(means[:, 0], mask=empty), pa.array(means[:, 1] - means[:, 0])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, len(n)), pa.array(n, pa.int64()), *columns], names=["doc_id", "n_words", "target_bits", "background_bits", "difference"])
+            for k in range(batch.num_rows):
+                sizes, places = (_unpacked(batch.column(x)[k].as_py()) for x in ("sizes", "places"))
+                words = _unpacked(batch.column("words")[k].as_py(), np.uint64)
+                pairs, pair, _ = _pairs(places, sizes, len(words))
+                grams = _grams(words, pairs)
+                order = np.argsort(grams)
+                grams = grams[order]
+                counts = np.concatenate([np.bincount(places, minlength=len(words)), np.bincount(pair, minlength=len(pairs))])[order]
+                edges = np.searchsorted((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+                parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+                steps = [np.diff(grams[x], prepend=np.uint64(0)) for x in parts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column("chunk")[k].as_py()] * buckets, pa.int64()), pa.array(range(buckets), pa.int64()), pa.array([target] * buckets), pa.array(map(_packed, steps), pa.binary()), pa.array([_packed(counts[x]) for x in parts], pa.binary())],
+                    names=["chunk", "bucket", "target", "grams", "counts"],
+                )
+
+    return chunks.select("chunk", "sizes", "words", "places").mapInArrow(rows, "chunk long, bucket long, target boolean, grams binary, counts binary")
+
+
+def _count(bucket: pa.Table) -> pa.Table:
+    """Add up a bucket's grams over all chunks, and answer the chunks of the background in their own order.
+
+    n counts a gram in the background, m in the target; totals are the bucket's distinct words and their sums of n and m.
+    """
+    held = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in bucket["grams"]]
+    ends = np.cumsum([len(x) for x in held])
+    grams, at = np.unique(np.concatenate(held), return_inverse=True)
+    sums = np.zeros((2, len(grams)), np.int64)
+    targets = bucket["target"].to_pylist()
+    for target, counts, end, own in zip(targets, bucket["counts"], ends, held, strict=True):
+        sums[int(target), at[end - len(own) : end]] += _unpacked(counts.as_py())
+    word = (grams & np.uint64(1) == 1) & (sums[0] > 0)
+    totals = [int(word.sum()), *sums[:, word].sum(axis=1).tolist()]
+    asked = [(k, at[end - len(own) : end]) for k, (target, end, own) in enumerate(zip(targets, ends, held, strict=True)) if not target]
+    places = pa.array([k for k, _ in asked], pa.int64())
+    answers = [pa.array([_packed(x[own]) for _, own in asked], pa.binary()) for x in sums]
+    return pa.Table.from_arrays([*[bucket[x].take(places) for x in ("chunk", "bucket")], *answers, pa.array([totals] * len(asked), pa.list_(pa.int64()))], names=["chunk", "bucket", "n", "m", "totals"])
+
+
+def _scores(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+    """Mean bits of each text of a chunk, given the counts of all its words and pairs."""
+    sizes, places = (_unpacked(chunk[x][0].as_py()) for x in ("sizes", "places"))
+    words = _unpacked(chunk["words"][0].as_py(), np.uint64)
+    pairs, pair, ends = _pairs(places, sizes, len(words))
+    order = np.argsort(_grams(words, pairs))
+    counts = counts.sort_by("bucket")
+    distinct, *totals = np.sum(counts["totals"].to_pylist(), axis=0)
+    first, second = np.divmod(pairs, max(1, len(words)))
+    means = []
+    for name, total in zip(("n", "m"), totals, strict=True):
+        found = np.empty(len(order), np.int64)
+        found[order] = np.concatenate([_unpacked(x.as_py()) for x in counts[name]])
+        chance = (found[: len(words)] + 0.5) / (total + 0.5 * distinct)
+        own = found[len(words) :] / np.maximum(found[first], 1)
+        bits = -np.log2(chance)[places]
+        bits[ends] = -np.log2(PAIR_WEIGHT * own + (1 - PAIR_WEIGHT) * chance[second])[pair]
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        means.append(np.bincount(text, bits, len(sizes)) / np.maximum(sizes, 1))
+    empty = sizes == 0
+    columns = [pa.array(means[1], mask=empty), pa.array(means[0], mask=empty), pa.array(means[1] - means[0])]
+    return pa.Table.from_arrays([chunk["doc_ids"].combine_chunks().flatten(), pa.array(sizes), *columns], names=["doc_id", "n_words", "target_bits", "background_bits", "difference"])
+
+
+def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Cross-entropy difference of each document: doc_id, n_words, target_bits, background_bits and difference.
 
+    Word-pair models of the texts in target and of all docs share the vocabulary of docs. Both have every word and every
+    pair, however rare. Bits are means per word; the lower difference is (target less background), the more a document is
+    like the target. Texts without words (or null) have no bits and difference 0. Words stand between ASCII white space,
+    A-Z in lower case. All texts are counted whole. An empty target makes every word equally likely there.
+
+    No machine holds a model: chunks of texts send their distinct words and pairs to buckets by hash, where they are added
+    up, and get the sums back. A common word reaches its bucket once from each chunk.
+    """
+    ours = saved(_chunks(docs), "chunks")
+    theirs = saved(_chunks(target.select(F.lit(None).cast("int").alias("doc_id"), "text")), "target-chunks")
+    n_grams = sum(x.agg(F.coalesce(F.sum("n_grams"), F.lit(0))).first()[0] for x in (ours, theirs))
+    buckets = 1 + n_grams // BUCKET_GRAMS
+    asked = _asked(ours, buckets, False).unionByName(_asked(theirs, buckets, True))
+    counts = asked.groupBy("bucket").applyInArrow(_count, _COUNTS)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_words long, target_bits double, background_bits double, difference double")
+    return ours.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(_scores, f"doc_id {kind}, n_words long, target_bits double, background_bits double, difference double")
 
 
 def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document reads like those that labels marks as good (quality 1)."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1")
-    return score_documents(docs, saved(docs.join(good, "doc_id", "left_semi").select("text"), "target"))
+    good = saved(good.select("doc_id"), "good")
+    bits = spark.sparkContext.broadcast(key_filter(good.select(F.xxhash64("doc_id").alias("key")), "key"))
+
+    @F.arrow_udf("boolean")
+    def maybe_good(keys: pa.Array) -> pa.Array:
+        return pa.array(in_filter(bits.value, keys.to_numpy().view(np.uint64)))
+
+    likely = docs.filter(maybe_good(F.xxhash64("doc_id")))  # so that few other texts are moved for the join
+    return score_documents(docs, likely.join(good, "doc_id", "left_semi").select("text"))
