@@ -6,7 +6,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from operator import mul
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,84 +20,90 @@ FORMS = {
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
-#: Alphabets of encodings in the order of their values. Each is cut into eight equal groups.
+#: Alphabets of encodings; a string is in the first that has all its characters.
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-_GROUPS = {name: {ord(c): i * 8 // len(x) for i, c in enumerate(x)} for name, x in ALPHABETS.items()}
-_GROUPS["base64"] |= {ord("-"): 7, ord("_"): 7}
-_TABLES = {name: bytes(x.get(c, 0) for c in range(256)) for name, x in _GROUPS.items()}
-
-#: Steps in which scores are counted, and the highest step.
-_STEP, _STEPS = 0.5, 40
-Levels = dict[tuple[str, int], float]
+#: How often letters occur in ordinary words, in thousandths.
+_LETTERS = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (125, 80, 80, 70, 75, 72, 65, 45, 65, 40, 42, 32, 30, 27, 16, 18, 22, 16, 20, 17, 12, 12, 5, 4, 3, 7), strict=True))
+#: How ordinary paths, names and numbers go on after a lower-case letter, a capital, a digit and a sign (rows and columns).
+_NEXT = {"l": (0.85, 0.05, 0.03, 0.07), "u": (0.65, 0.25, 0.03, 0.07), "d": (0.08, 0.05, 0.67, 0.2), "s": (0.6, 0.15, 0.2, 0.05)}
+#: Chance that ordinary strings repeat one of the last four characters, for each, or take the next one of the alphabet.
+_AGAIN = 0.05
+#: Highest level; clearer strings are counted there.
+_MOST_BITS = 200
+Levels = dict[str, int]
 
 
 def encoding_of(string: str) -> str:
-    """The smallest alphabet that has all characters."""
-    return next((x for x in ("hex", "base32") if not string.strip(ALPHABETS[x]) and all(ord(c) in _GROUPS[x] for c in string)), "base64")
+    """The first alphabet that has all characters."""
+    return next((name for name in ("hex", "base32") if set(string) <= set(ALPHABETS[name])), "base64")
+
+
+def _kind(c: str) -> str:
+    return "l" if c.islower() else "u" if c.isupper() else "d" if c.isdigit() else "s"
+
+
+def _ordinary(c: str) -> float:
+    """Chance of a character among those of its kind in ordinary strings."""
+    return _LETTERS[c.lower()] / 1000 if c.isalpha() else 0.1 if c.isdigit() else 0.25
+
+
+_CHANCE = {(a, c): _NEXT[a]["luds".index(_kind(c))] * _ordinary(c) for a in _NEXT for c in ALPHABETS["base64"] + "-_"}
 
 
 def randomness(string: str, encoding: str) -> float:
-    """How far a string is from random characters of its encoding: 0 and up, about 3 on average for random ones.
+    """Bits by which a string is likelier as random characters of its encoding than as a path, name, number or pattern.
 
-    Adds the squares of three normal deviates: chi-squared for an even use of the alphabet, the number of runs in its
-    lower and upper half, and the correlation of neighbours.
+    An ordinary string has an encoding and reaches k bits in it with a chance of at most 2 ** -k, whatever its length, as
+    for any ratio of likelihoods. Strings without lower-case letters are judged as if they were written in these; one bit
+    pays for that choice.
     """
-    values = string.encode().translate(_TABLES[encoding])
-    n = len(values)
-    chi = sum((values.count(k) - n / 8) ** 2 for k in range(8)) / (n / 8)
-    even = max(0.0, ((chi / 7) ** (1 / 3) - (1 - 2 / 63)) / math.sqrt(2 / 63))
-    high = sum(x > 3 for x in values)
-    low = n - high
-    if not high or not low:
-        return float(_STEPS)
-    runs = 1 + sum((a > 3) != (b > 3) for a, b in zip(values, values[1:], strict=False))
-    mean = 1 + 2 * high * low / n
-    change = (runs - mean) / math.sqrt(max(1e-9, (mean - 1) * (mean - 2) / (n - 1)))
-    average = sum(values) / n
-    spread = sum(map(mul, values, values)) / n - average**2
-    serial = (sum(map(mul, values, values[1:])) / (n - 1) - average**2) / spread * math.sqrt(n) if spread else _STEPS
-    return min(float(_STEPS), even**2 + change**2 + serial**2)
-
-
-def _strings(text: str) -> Iterator[tuple[int, int, str, int, bool, float]]:
-    """Long strings: start, end, encoding, length class, whether it is written like an ordinary word, and its score."""
+    text = string if any(map(str.islower, string)) else string.lower()
+    bits, before = -1 - math.log2(len(ALPHABETS[encoding])) * len(text), "s"
+    for k, c in enumerate(text):
+        last = text[max(0, k - 4) : k]
+        again = last.count(c) + (last != "" and ord(c) == ord(last[-1]) + 1)
+        bits -= math.log2((1 - 5 * _AGAIN) * _CHANCE[before, c] + _AGAIN * again)
+        before = _kind(c)
+    return bits
+
+
+def _strings(text: str) -> Iterator[tuple[int, int, str, float]]:
+    """Long strings: start, end, encoding, and how much likelier each is as a random one, in bits."""
     for m in _STRING.finditer(text):
-        string = m[0]
-        plain = string.isalpha() and (string[1:].islower() or string.isupper())
-        encoding = "base64" if plain else encoding_of(string)
-        yield m.start(), m.end(), encoding, min(8, len(string).bit_length()), plain, randomness(string, encoding)
+        encoding = encoding_of(m[0])
+        yield m.start(), m.end(), encoding, randomness(m[0], encoding)
 
 
 def learn_levels(docs: DataFrame, false_share: float = 0.05) -> Levels:
-    """The highest score at which strings of an encoding and length class count as secrets.
+    """The fewest bits of randomness with which strings of an encoding count as secrets.
 
-    All documents are counted. Strings written like ordinary words show how many others of that length seem random by
-    chance: at the level chosen, these are at most false_share of what is found. Short strings need a better score than
-    long ones, and a class in which the level can't be told finds nothing.
+    The chance that an ordinary string reaches a level is known, so the level keeps false finds to false_share of all finds
+    (Benjamini-Hochberg) for any number of strings: a single key is found, and the more ordinary strings there are for each
+    key, the clearer a key has to be. All documents are counted.
     """
 
     @F.pandas_udf("array<string>")
     def count(texts: pd.Series) -> pd.Series:
-        found = Counter((encoding, size, plain, int(score / _STEP)) for x in texts if x for _, _, encoding, size, plain, score in _strings(x))
-        listed = [f"{a} {b} {int(c)} {d} {n}" for (a, b, c, d), n in found.items()]
+        found = Counter(f"{encoding} {max(0, min(_MOST_BITS, int(bits)))}" for x in texts if x for _, _, encoding, bits in _strings(x))
+        listed = [f"{key} {n}" for key, n in found.items()]
         return pd.Series([listed if not i else [] for i in range(len(texts))])
 
     parts = F.split("line", " ")
     lines = docs.select(F.explode(count("text")).alias("line"))
-    sums = lines.groupBy(F.regexp_replace("line", " [0-9]+$", "").alias("key")).agg(F.sum(F.element_at(parts, 5).cast("long")).alias("n")).collect()
-    counts = Counter({tuple(x["key"].split()): x["n"] for x in sums})
+    sums = lines.groupBy(parts[0].alias("encoding"), parts[1].cast("int").alias("bits")).agg(F.sum(parts[2].cast("long")).alias("n")).collect()
     levels: Levels = {}
-    for encoding, size in {(k[0], k[1]) for k in counts}:
-        chance, found = 0, 0
-        for step in range(2 * _STEPS + 1):
-            chance += counts["base64", size, "1", str(step)]
-            found += counts[encoding, size, "0", str(step)]
-            if chance + 1 <= false_share * found and step < 40:
-                levels[encoding, int(size)] = (step + 1) * _STEP
+    total = sum(x["n"] for x in sums)
+    for encoding in {x["encoding"] for x in sums}:
+        counts = {x["bits"]: x["n"] for x in sums if x["encoding"] == encoding}
+        found = 0
+        for level in range(_MOST_BITS, 0, -1):
+            found += counts.get(level, 0)
+            if total * 2.0**-level <= false_share * found:
+                levels[encoding] = level
     return levels
 
 
@@ -110,7 +115,7 @@ def secret_spans(text: str | None, levels: Levels) -> list[tuple[int, int, str]]
         spans += [(*m.span(), kind) for m in (_HEX if kind == "hex" else pattern).finditer(text) if len(m[group]) >= least]
     order = list(FORMS)
     spans.sort(key=lambda x: (x[0], order.index(x[2])))
-    more = [(a, b, "random") for a, b, encoding, size, plain, score in _strings(text) if not plain and score < levels.get((encoding, size), 0)] if levels else []
+    more = [(a, b, "random") for a, b, encoding, bits in _strings(text) if bits >= levels.get(encoding, math.inf)] if levels else []
     more = [x for x in more if not any(a < x[1] and x[0] < b for a, b, _ in spans)]
     return sorted([*spans, *more], key=lambda x: (x[0], [*order, "random"].index(x[2])))
 
