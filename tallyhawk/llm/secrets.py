@@ -23,6 +23,7 @@ _STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 #: Alphabets of encodings; a string is in the first that has all its characters.
 ALPHABETS = {
     "hex": "0123456789abcdef",
+    "upper_hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
@@ -37,9 +38,13 @@ _MOST_BITS = 200
 Levels = dict[str, int]
 
 
-def encoding_of(string: str) -> str:
-    """The first alphabet that has all characters."""
-    return next((name for name in ("hex", "base32") if set(string) <= set(ALPHABETS[name])), "base64")
+def encoding_of(string: str) -> tuple[str, str]:
+    """The first alphabet that has all characters, and the string without the dashes that only part groups of hex."""
+    bare = string.replace("-", "")
+    for name in ("hex", "upper_hex"):
+        if bare and not bare.strip(ALPHABETS[name]) and set(bare) <= set(ALPHABETS[name]):
+            return name, bare
+    return ("base32" if set(string) <= set(ALPHABETS["base32"]) else "base64"), string
 
 
 def _kind(c: str) -> str:
@@ -74,8 +79,8 @@ def randomness(string: str, encoding: str) -> float:
 def _strings(text: str) -> Iterator[tuple[int, int, str, float]]:
     """Long strings: start, end, encoding, and how much likelier each is as a random one, in bits."""
     for m in _STRING.finditer(text):
-        encoding = encoding_of(m[0])
-        yield m.start(), m.end(), encoding, randomness(m[0], encoding)
+        encoding, bare = encoding_of(m[0])
+        yield m.start(), m.end(), encoding, randomness(bare, encoding)
 
 
 def learn_levels(docs: DataFrame, false_share: float = 0.05) -> Levels:
