@@ -41,7 +41,9 @@ def _intact(record: Column) -> Column:
     text = record.cast("string")
     begin = F.locate(_BLOCK, text) + len(_BLOCK)
     block = F.substring(text, begin, F.length(text) - begin + 1 - len(_BLOCK))
-    return F.coalesce(F.sha2(block.cast("binary"), 256) == F.regexp_extract(text, "WARC-Block-Digest: sha256:([0-9a-f]{64})", 1), F.lit(False))
+    digest = F.sha2(block.cast("binary"), 256) == F.regexp_extract(text, "WARC-Block-Digest: sha256:([0-9a-f]{64})", 1)
+    length = F.octet_length(block).cast("string") == F.regexp_extract(text, f"{_BREAK}Content-Length: ([0-9]+){_BREAK}", 1)
+    return F.coalesce(digest & length, F.lit(False))
 
 
 def index_records(records: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def audit_copies(first: DataFrame, second: DataFrame) -> DataFrame:
     """Find the records in which two copies of an archive differ.
 
     Takes the records of both (file, offset, record) and returns file, offset, length and other_length, and intact and
-    other_intact: whether the copy's record still has the digest in its header, null where the copy has no record at
+    other_intact: whether the copy's record still has the digest and length in its header, null where the copy has no record at
     that offset. Equal copies give no rows, and so do two empty ones. Only roots are compared at first, then only the
     children of nodes that differ, down to the ranges whose records are compared.
     """
