@@ -20,9 +20,10 @@ from tallyhawk.llm.toxicity import learn_lexicon, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are toxic rather than not, judged by the labelled ones among them."""
+    """Drop documents that are toxic rather than not, judged by the labelled ones among them; null and empty texts stay."""
     lexicon = learn_lexicon(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(docs, lexicon).filter("toxicity < 0.5").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")  # docs may have a column toxicity of its own
+    return score_toxicity(whole, lexicon).filter("toxicity < 0.5").select("doc.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -122,15 +122,15 @@ def _search(frame: DataFrame, windows: list) -> DataFrame:
     return frame.mapInArrow(rows, frame.schema)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, most_windows: int = MOST_WINDOWS) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, most_windows: int = MOST_WINDOWS, short_items: bool = True) -> DataFrame:
     """Search whole documents for windows of size words that benchmark items (item_id, text) hold.
 
-    An item with fewer words is one window. Words are ASCII letters (in lower case), ASCII digits and all characters
+    An item with fewer words is one window, or is left out without short_items. Words are ASCII letters (in lower case), ASCII digits and all characters
     beyond ASCII; anything else separates them. Returns docs as column doc (a struct of all its columns), its text, and
     n_words, ranges and items as in FOUND: ranges don't touch and are in order, items are sorted strings, a null item_id
     reads "null". A text that is null or has no words has no ranges. An empty benchmark finds nothing.
     """
-    windows = saved(_windows(benchmark, size), "windows")
+    windows = saved(_windows(benchmark, size).filter(F.lit(short_items) | (F.col("size") == size)), "windows")
     passes = max(1, -(-windows.count() // most_windows))
     found = docs.select(F.struct("*").alias("doc"), "text").selectExpr("doc", "text", "0L as n_words", "cast(array() as array<struct<word: long, word_end: long, byte: long, byte_end: long>>) as ranges", "cast(array() as array<string>) as items")
     for k in range(passes):
@@ -140,12 +140,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, most_wi
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """Cut benchmark passages out of documents; drop those that have no words left besides them.
+    """Cut benchmark passages of size words or more out of documents; drop those that have no words left besides them.
 
     Returns the columns of docs; n_chars, if there, is counted anew where text was cut. Other documents stay as they are.
     """
-    found = find_passages(docs, benchmark, size)
-
+    found = find_passages(docs, benchmark, size, short_items=False)
     hit = F.size("ranges") > 0
     covered = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, x: n + x["word_end"] - x["word"])
     kept = found.filter(~hit | (covered < F.col("n_words"))).withColumn("hit", hit)

@@ -24,9 +24,9 @@ Run = tuple[int, list[tuple[int, int]]]
 def dominant_sets(counts: Counter, capacity: int) -> list[Run]:
     """Take pieces out of counts whose sequence is optimal whatever happens to the others.
 
-    For the longest piece left, a set of companions dominates when every other choice could be exchanged for it without
-    needing another sequence: the one piece that fills the sequence exactly; nothing, if nothing fits; the longest that
-    fits, if no two fit together, or no two that fit are longer in sum.
+    For each piece, the longest first, a set of companions dominates when every other choice could be exchanged for it
+    without needing another sequence: the one piece that fills the sequence exactly; nothing, if nothing fits; the longest
+    that fits, if no three fit together and no two that fit are longer in sum.
     """
     fixed: list[Run] = []
     for length in sorted(counts, reverse=True):
@@ -40,27 +40,23 @@ def dominant_sets(counts: Counter, capacity: int) -> list[Run]:
                 counts[length] -= pairs
                 counts[other] -= pairs
     lengths = sorted(x for x in counts if counts[x])
-    while lengths:
-        longest, room = lengths[-1], capacity - lengths[-1]
-        at = bisect_left(lengths, room + 1) - 1
-        if at < 0:
-            fixed.append((counts[longest], [(longest, 1)]))
-            counts[longest] = 0
-            lengths.pop()
-            continue
-        best = lengths[at]
-        if best == longest:
-            break
-        shortest = lengths[0]
-        two = 2 * shortest if counts[shortest] > 1 else shortest + lengths[1] if len(lengths) > 1 else capacity
-        if two <= room and _best_pair(lengths, counts, room) > best:
-            break
-        bins = min(counts[longest], counts[best])
-        fixed.append((bins, [(longest, 1), (best, 1)]))
-        for x in (longest, best):
-            counts[x] -= bins
-            if not counts[x]:
-                lengths.remove(x)
+    for length in lengths[::-1]:
+        while counts[length]:
+            room, at = capacity - length, bisect_left(lengths, capacity - length + 1) - 1
+            if at < 0:
+                fixed.append((counts[length], [(length, 1)]))
+                counts[length] = 0
+                lengths.remove(length)
+                break
+            best, shortest = lengths[at], [x for x in lengths[:3] for _ in range(min(3, counts[x]))]
+            if best == length or (len(shortest) > 2 and sum(shortest[:3]) <= room) or _best_pair(lengths, counts, room) > best:
+                break
+            bins = min(counts[length], counts[best])
+            fixed.append((bins, [(length, 1), (best, 1)]))
+            for x in (length, best):
+                counts[x] -= bins
+                if not counts[x]:
+                    lengths.remove(x)
     for x in [x for x in counts if not counts[x]]:
         del counts[x]
     return fixed

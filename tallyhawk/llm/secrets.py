@@ -27,6 +27,11 @@ ALPHABETS = {
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: Place of each character in its alphabet, as one of eight equal groups.
+_GROUPS = {name: {c: k * 8 // len(x) for k, c in enumerate(x)} for name, x in ALPHABETS.items()}
+_GROUPS["base64"] |= {"-": 7, "_": 7}
+#: Random strings of 20 characters and more stay below it in 99 of 100 cases (three squared normal deviates).
+_MOST_DEVIATION = 13.0
 #: How often letters occur in ordinary words, in thousandths.
 _LETTERS = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (125, 80, 80, 70, 75, 72, 65, 45, 65, 40, 42, 32, 30, 27, 16, 18, 22, 16, 20, 17, 12, 12, 5, 4, 3, 7), strict=True))
 #: How ordinary paths, names and numbers go on after a lower-case letter, a capital, a digit and a sign (rows and columns).
@@ -47,6 +52,26 @@ def encoding_of(string: str) -> tuple[str, str]:
     return ("base32" if set(string) <= set(ALPHABETS["base32"]) else "base64"), string
 
 
+def deviation(string: str, encoding: str) -> float:
+    """How far a string is from evenly drawn characters of its encoding, for its length: about 3 for random ones.
+
+    Adds the squares of three normal deviates: of chi-squared for an even use of the alphabet, of the number of runs in its
+    lower and upper half, and of the correlation between neighbours.
+    """
+    values = [_GROUPS[encoding][c] for c in string]
+    n, high = len(values), sum(x > 3 for x in values)
+    if high in (0, n):
+        return math.inf
+    chi = sum((values.count(k) - n / 8) ** 2 for k in range(8)) / (n / 8)
+    even = max(0.0, ((chi / 7) ** (1 / 3) - (1 - 2 / 63)) / math.sqrt(2 / 63))
+    pairs = list(zip(values[:-1], values[1:], strict=True))
+    expected = 2 * high * (n - high) / n
+    runs = (sum((a > 3) != (b > 3) for a, b in pairs) - expected) / math.sqrt(max(0.1, expected * (expected - 1) / (n - 1)))
+    mean = sum(values) / n
+    serial = (sum((a - mean) * (b - mean) for a, b in pairs) / sum((x - mean) ** 2 for x in values) + 1 / n) * math.sqrt(n)
+    return even**2 + runs**2 + serial**2
+
+
 def _kind(c: str) -> str:
     return "l" if c.islower() else "u" if c.isupper() else "d" if c.isdigit() else "s"
 
@@ -77,16 +102,18 @@ def randomness(string: str, encoding: str) -> float:
 
 
 def _strings(text: str) -> Iterator[tuple[int, int, str, float]]:
-    """Long strings: start, end, encoding, and how much likelier each is as a random one, in bits."""
+    """Long strings: start, end, encoding, and how much likelier each is as a random one, in bits; 0 if it fails the tests."""
     for m in _STRING.finditer(text):
         encoding, bare = encoding_of(m[0])
-        yield m.start(), m.end(), encoding, randomness(bare, encoding)
+        bits = randomness(bare, encoding)
+        yield m.start(), m.end(), encoding, bits if bits > 0 and deviation(bare, encoding) < _MOST_DEVIATION else 0.0
 
 
 def learn_levels(docs: DataFrame, false_share: float = 0.05) -> Levels:
     """The fewest bits of randomness with which strings of an encoding count as secrets.
 
-    The chance that an ordinary string reaches a level is known, so the level keeps false finds to false_share of all finds
+    A string also has to pass tests for even use of its alphabet, runs and serial correlation, whose limits depend on its
+    length. The chance that an ordinary string reaches a level is known, so the level keeps false finds to false_share of all finds
     (Benjamini-Hochberg) for any number of strings: a single key is found, and the more ordinary strings there are for each
     key, the clearer a key has to be. All documents are counted.
     """

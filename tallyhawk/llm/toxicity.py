@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 #: Labelled rows that are learned from at most, the first by a hash of doc_id; scores cover all documents.
 MOST_LABELLED = 20_000
-#: Entries that the lexicon may have.
-MOST_ENTRIES = 5_000
 #: Documents whose words are counted together before the counts are passed on.
 _DOCS_AT_A_TIME = 500
 #: Lengths of the word beginnings that can be entries, besides whole words.
@@ -72,8 +70,21 @@ def _remainder(of: str | Column) -> Column:
     return F.crc32(F.coalesce(F.col(of).cast("string"), F.lit("")).cast("binary")) % 5
 
 
-def _stem_counts(labelled: DataFrame) -> DataFrame:
-    """In how many toxic and other documents each word and word beginning occurs."""
+def _stems(text: str | None) -> set[str]:
+    """All words and word beginnings of a text that can be entries."""
+    words = set(fold(text).split())
+    return {f" {w} " for w in words} | {f" {w[:k]}" for w in words for k in STEMS if len(w) >= k}
+
+
+def _phrases(matcher: ahocorasick.Automaton, text: str | None) -> set[str]:
+    """All pairs of neighbouring words that hold an entry."""
+    words = fold(text).split()
+    hit = [any(weight for _, (_, weight) in matcher.iter(f" {w} ")) for w in words]
+    return {f" {words[k]} {words[k + 1]} " for k in range(len(words) - 1) if hit[k] or hit[k + 1]}
+
+
+def _entry_counts(labelled: DataFrame, entries: Callable[[str | None], set[str]]) -> DataFrame:
+    """In how many toxic and other documents each entry occurs."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,8 +92,7 @@ def _stem_counts(labelled: DataFrame) -> DataFrame:
                 part = batch.slice(begin, _DOCS_AT_A_TIME)
                 found = (Counter(), Counter())
                 for text, toxic in zip(part.column("text"), part.column("toxic").to_pylist(), strict=True):
-                    words = set(fold(text.as_py()).split())
-                    found[toxic].update({f" {w} " for w in words} | {f" {w[:k]}" for w in words for k in STEMS if len(w) >= k})
+                    found[toxic].update(entries(text.as_py()))
                 for toxic, counts in enumerate(found):
                     yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array([toxic] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())], names=["entry", "toxic", "docs"])
 
@@ -90,12 +100,25 @@ def _stem_counts(labelled: DataFrame) -> DataFrame:
     return sums.agg(F.sum(F.col("docs") * F.col("toxic")).alias("toxic"), F.sum(F.col("docs") * (1 - F.col("toxic"))).alias("other"))
 
 
+def _harmless_phrases(teach: DataFrame, weights: dict[str, float], odds: Column, doubt: Column) -> list[str]:
+    """Word pairs that hold an entry, but are surely likelier in documents that aren't toxic."""
+    shared, kept = teach.sparkSession.sparkContext.broadcast(Lexicon(weights)), []
+
+    def phrases(text: str | None) -> set[str]:
+        if not kept:
+            kept.append(shared.value.matcher())
+        return _phrases(kept[0], text)
+
+    return [x["entry"] for x in _entry_counts(teach, phrases).filter(odds + 2.5 * doubt < 0).select("entry").collect()]
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = (), most_labelled: int = MOST_LABELLED) -> Lexicon:
     """Learn weights from documents that labels marks as toxic (1) or not (0).
 
     Rows whose crc32 of doc_id leaves no remainder by 5 are held out. Most others give the weights: how much likelier a
     word or word beginning is in toxic documents, less what chance can explain. Words that begin like an entry but occur
-    as often elsewhere become exceptions, as do the phrases in exceptions. The rest, remainder 4, tell how weights and
+    as often elsewhere become exceptions, as do pairs of words that hold an entry but are likelier in harmless documents,
+    and the phrases in exceptions. The lexicon is as large as the labelled rows make it. The rest, remainder 4, tell how weights and
     length make up a probability. Without toxic rows the lexicon is empty and every score 0.
     """
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -107,14 +130,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
         return Lexicon({})
     odds = F.log((F.col("toxic") + 0.5) / (F.col("other") + 0.5)) + math.log((sizes.get(0, 0) + 1) / (sizes[1] + 1))
     doubt = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
-    counts = _stem_counts(teach).filter("toxic + other >= 4").select("entry", odds.alias("odds"), (odds - 2.5 * doubt).alias("sure"))
+    counts = _entry_counts(teach, _stems).select("entry", odds.alias("odds"), (odds - 2.5 * doubt).alias("sure"))
     found = counts.filter("sure > 0 or (odds < 0.5 and entry like '% ')").persist()
-    weights = {x["entry"]: x["sure"] for x in found.filter("sure > 0").orderBy(F.desc("sure"), "entry").limit(MOST_ENTRIES).collect()}
+    weights = {x["entry"]: x["sure"] for x in found.filter("sure > 0").collect()}
     stems = found.sparkSession.createDataFrame([(x,) for x in weights if x[-1] != " "], "stem string")
     begins = F.explode(F.array(*[F.substring("entry", 1, k + 1) for k in STEMS]))
     common = found.filter("odds < 0.5").select("entry", "odds", begins.alias("stem")).join(F.broadcast(stems), "stem", "left_semi")
-    weights |= {x["entry"]: 0.0 for x in common.orderBy("odds", "entry").limit(MOST_ENTRIES).collect()}
+    weights |= {x["entry"]: 0.0 for x in common.collect()}
     found.unpersist()
+    if weights:
+        weights |= dict.fromkeys(_harmless_phrases(teach, weights, odds, doubt), 0.0)
     weights |= {fold(x): 0.0 for x in exceptions}
     lexicon = Lexicon(weights)
     rows = _with_features(labelled.filter(_remainder("doc_id") == 4), lexicon, "toxic").toPandas()
