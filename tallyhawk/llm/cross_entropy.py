@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.store import in_filter, key_filter, saved
+from tallyhawk.llm.store import frees_memory, in_filter, key_filter, release_memory, saved
 from tallyhawk.llm.words import BETWEEN_SPACES, hash_words, mix, text_blocks
 
 #: Weight of a word pair's own probability; the rest is the word's.
@@ -37,6 +37,7 @@ def _unpacked(body: bytes, kind: type = np.int64) -> np.ndarray:
 def _chunks(docs: DataFrame) -> DataFrame:
     """Texts as chunks: doc_ids, words in each text, distinct words (hashes, ascending), and each word's place in these."""
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[pa.Array] = []
         sizes: list[np.ndarray] = []
@@ -85,6 +86,7 @@ def _grams(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 def _asked(chunks: DataFrame, buckets: int, target: bool) -> DataFrame:
     """What each chunk has for each bucket of hashes: its grams in ascending order, and how often they occur there."""
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
@@ -111,6 +113,7 @@ def _count(bucket: pa.Table) -> pa.Table:
 
     n counts a gram in the background, m in the target; totals are the bucket's distinct words and their sums of n and m.
     """
+    release_memory()  # of the bucket before
     held = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in bucket["grams"]]
     ends = np.cumsum([len(x) for x in held])
     grams, at = np.unique(np.concatenate(held), return_inverse=True)
@@ -128,6 +131,7 @@ def _count(bucket: pa.Table) -> pa.Table:
 
 def _scores(chunk: pa.Table, counts: pa.Table) -> pa.Table:
     """Mean bits of each text of a chunk, given the counts of all its words and pairs."""
+    release_memory()  # of the chunk before
     sizes, places = (_unpacked(chunk[x][0].as_py()) for x in ("sizes", "places"))
     words = _unpacked(chunk["words"][0].as_py(), np.uint64)
     pairs, pair, ends = _pairs(places, sizes, len(words))
@@ -142,7 +146,8 @@ def _scores(chunk: pa.Table, counts: pa.Table) -> pa.Table:
         chance = (found[: len(words)] + 0.5) / (total + 0.5 * distinct)
         own = found[len(words) :] / np.maximum(found[first], 1)
         bits = -np.log2(chance)[places]
-        bits[ends] = -np.log2(PAIR_WEIGHT * own + (1 - PAIR_WEIGHT) * chance[second])[pair]
+        weight = np.where(found[first] > 0, PAIR_WEIGHT, 0)  # a first word that was never seen tells nothing
+        bits[ends] = -np.log2(weight * own + (1 - weight) * chance[second])[pair]
         text = np.repeat(np.arange(len(sizes)), sizes)
         means.append(np.bincount(text, bits, len(sizes)) / np.maximum(sizes, 1))
     empty = sizes == 0

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.store import saved
+from tallyhawk.llm.store import frees_memory, saved
 from tallyhawk.llm.words import LETTERS_AND_DIGITS, Words, hash_words, text_blocks
 
 #: Benchmark windows that are broadcast at a time (about 100 MB); a larger benchmark is searched for in several passes.
@@ -36,6 +36,7 @@ def _window_text(words: Words, place: int, size: int) -> bytes:
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:
     """Distinct windows of all items: their text, hash and size, and the ids of the items that hold them."""
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, texts in text_blocks(batch.column("text")):
@@ -93,6 +94,7 @@ def _search(frame: DataFrame, windows: list) -> DataFrame:
     """Add what the windows hit to what earlier passes found; the text is in column text."""
     shared, names = frame.sparkSession.sparkContext.broadcast(windows), frame.columns
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searcher = _Searcher(shared.value)
         for batch in batches:

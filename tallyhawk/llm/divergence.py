@@ -23,7 +23,7 @@ SLICE_BYTES = 1 << 20
 #: Bytes of transducers that are broadcast at a time; for more terms the texts are read again.
 BROADCAST_BYTES = 64 << 20
 #: Counts (sources by terms) that are compared at a time.
-CELLS = 1 << 18
+CELLS = 1 << 15
 #: A term's share is its part of this many, with so many occurrences added to each term.
 SHARES, ADDED = 1_000_000_000, 5
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.components import components
-from tallyhawk.llm.store import in_filter, key_filter, saved
+from tallyhawk.llm.store import frees_memory, in_filter, key_filter, saved
 from tallyhawk.llm.words import BETWEEN_SPACES, hash_words, mix, text_blocks, text_sets
 
 
@@ -46,6 +46,7 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """doc_id, n (set size), key (hash of the set), low and tail (the first shingles by hash; copies in a task have none)."""
     limit = np.uint64(min((1 << 64) - 1, (1 << 64) * 2 * (100 - percent) // 100))
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -73,6 +74,7 @@ def _full_sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
     """key, n and all shingles of each distinct set whose key is wanted, and of a few others."""
     bits = docs.sparkSession.sparkContext.broadcast(key_filter(wanted, "key"))
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:

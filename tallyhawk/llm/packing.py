@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.store import saved
+from tallyhawk.llm.store import frees_memory, saved
 from tallyhawk.llm.tokens import WordEncoder, encode_texts, tokenizer_path
 
 #: Equal sequences: how many there are, and (length, copies) of the pieces in each, in order.
@@ -115,6 +115,7 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Data
     """Encode texts and cut long ones; nth counts the pieces of a length within its task."""
     body = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = WordEncoder(body.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
@@ -167,6 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     before = F.sum("held").over(Window.partitionBy("length").orderBy("task")) - F.col("held")
     ranked = pieces.join(held.select("length", "task", before.alias("before")), ["length", "task"])
 
+    @frees_memory
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = slots.value
         keys = (table[:, 0] << 48) + table[:, 1]

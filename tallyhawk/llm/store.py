@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,28 @@ from tallyhawk.session import ensure_checkpoint_dir, work_dir
 FILTER_BITS = 27
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def frees_memory(rows: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Release a task's memory when it ends.
+
+    Python workers live on for later tasks of other steps; without this, an executor would hold the most that each of the
+    steps before ever took.
+    """
+
+    @wraps(rows)
+    def run(parts: Iterator) -> Iterator:
+        yield from rows(parts)
+        release_memory()
+
+    return run
+
+
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path in the folder that spark.checkpoint.dir names; only a one-machine session may leave it unset."""
     if not (path := work_dir(spark, name)):

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk.llm.store import frees_memory
+
 #: Labelled rows that are learned from at most, the first by a hash of doc_id; scores cover all documents.
 MOST_LABELLED = 20_000
 #: Documents whose words are counted together before the counts are passed on.
@@ -86,6 +88,7 @@ def _phrases(matcher: ahocorasick.Automaton, text: str | None) -> set[str]:
 def _entry_counts(labelled: DataFrame, entries: Callable[[str | None], set[str]]) -> DataFrame:
     """In how many toxic and other documents each entry occurs."""
 
+    @frees_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, _DOCS_AT_A_TIME):
@@ -151,6 +154,7 @@ def _with_features(docs: DataFrame, lexicon: Lexicon, *columns: str) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf("array<double>")
+    @frees_memory
     def weigh(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = shared.value.matcher()
         for texts in parts:
@@ -176,6 +180,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf("double")
+    @frees_memory
     def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, matcher = shared.value, shared.value.matcher()
         for texts in parts:
