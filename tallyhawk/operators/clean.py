@@ -94,3 +94,30 @@ def fill_measures(df: DataFrame, measures: list[str] | None = None) -> DataFrame
     measures = [m for m in (measures or MEASURES) if m in df.columns]
     filled = {m: F.coalesce(F.col(m), F.lit(0).cast(df.schema[m].dataType)) for m in measures}
     return df.withColumns(filled)
+
+
+DIMENSIONS = ("region", "segment", "category", "sub_category", "ship_mode", "city")
+
+
+def unify_names(lines: DataFrame, columns: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """One spelling for each name: column_name, value, name and lines, for every distinct value of ``columns``.
+
+    Values that differ only in white space or case are spellings of one name; the most
+    frequent one stands for all (ties: the first in code-point order).
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("v")
+    counts = lines.select(values).select("v.*").where("value is not null").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("lines"))
+    bare = F.lower(F.btrim(F.regexp_replace("value", r"(?U)\s+", " "))).alias("bare")
+    spelt = counts.select("*", bare)
+    names = spelt.groupBy("column_name", "bare").agg(F.min_by("value", F.struct(-F.col("lines"), "value")).alias("name"))
+    return spelt.join(names, ["column_name", "bare"]).select("column_name", "value", "name", "lines")
+
+
+def with_unified_names(lines: DataFrame, names: DataFrame, columns: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """Replace every value of ``columns`` by its name; other columns and nulls stay."""
+    out = lines
+    for column in columns:
+        own = names.where((F.col("column_name") == column) & (F.col("value") != F.col("name"))).select(F.col("value").alias(column), "name")
+        out = out.join(own, column, "left").withColumn(column, F.coalesce("name", column)).drop("name")
+    return out.select(*lines.columns)

@@ -273,3 +273,18 @@ def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
     added = after.join(before.select(*key), key, "left_anti").withColumn("change", F.lit("added"))
     withdrawn = before.join(after.select(*key), key, "left_anti").withColumn("change", F.lit("withdrawn"))
     return added.unionByName(withdrawn).select("change", *key, *rest)
+
+
+def anomaly_incidents(anomalies: DataFrame) -> DataFrame:
+    """Merge anomalies of one level and entity on successive days, whichever detectors found them.
+
+    An incident ends before the first calendar day without an anomaly.  Its peak is the
+    highest score (ties: the first anomaly_id).
+    """
+    days = Window.partitionBy("level", "entity_id").orderBy("period_start")
+    run = F.date_sub("period_start", F.dense_rank().over(days))
+    first = F.struct(-F.col("score"), "anomaly_id")
+    return anomalies.withColumn("_run", run).groupBy("level", "entity_id", "_run").agg(
+        F.min("period_start").alias("start_date"), F.max("period_start").alias("end_date"),
+        F.count(F.lit(1)).alias("anomalies"), F.array_sort(F.collect_set("detector")).alias("detectors"),
+        F.min_by("anomaly_id", first).alias("peak_anomaly_id"), F.min_by("score", first).alias("peak_score")).drop("_run")

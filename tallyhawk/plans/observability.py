@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhawk.operators import logs
+from tallyhawk.operators import logs, traces
 from tallyhawk.plans.common import load
 from tallyhawk.plans.memory import memory_writes
 
@@ -24,6 +24,11 @@ def latest_run_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.latest_run_tasks(load(spark, base_dir, "run_log"))
 
 
+def span_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Depth, root, own time and failures below each timed operation."""
+    return traces.span_tree(load(spark, base_dir, "trace_spans"))
+
+
 def span_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest 100 spans."""
     return logs.span_timeline(load(spark, base_dir, "trace_spans"))

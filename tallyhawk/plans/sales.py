@@ -27,6 +27,18 @@ def ingest_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     return snapshot.select(*cleaning.SNAPSHOT_COLUMNS)
 
 
+def unify_names(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The one spelling that stands for each region, category and other dimension value.
+
+    Also writes the clean lines with these names to ``out_dir`` (default: a new folder).
+    """
+    out = out_dir or output_dir(spark, "unified")
+    cleaning.unify_names(load(spark, base_dir, "order_lines")).write.parquet(f"{out}/names")
+    names = spark.read.parquet(f"{out}/names")
+    cleaning.with_unified_names(clean_order_lines(spark, base_dir), names).write.parquet(f"{out}/lines")
+    return names
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The stored snapshot; no rows, but the same columns, if nothing exists at ``path``.
 
@@ -399,3 +411,9 @@ KPI_EXPORTS_SQL = f"""SELECT 'loss_lines' AS export, rank, CAST(line_id AS VARCH
 FROM ({LOSS_LINES_SQL})
 UNION ALL
 SELECT 'outliers', rank, strftime(period, '%Y-%m-%d'), value, z FROM ({TOP_ZSCORE_PERIODS_SQL.replace("LIMIT 10", "LIMIT 20")})"""
+UNIFY_NAMES_SQL = """WITH v AS (
+  SELECT column_name, value, count(*) AS lines, lower(trim(regexp_replace(value, '\\s+', ' ', 'g'))) AS bare
+  FROM (UNPIVOT (SELECT region, segment, category, sub_category, ship_mode, city FROM order_lines)
+        ON region, segment, category, sub_category, ship_mode, city INTO NAME column_name VALUE value)
+  GROUP BY ALL)
+SELECT column_name, value, first(value) OVER (PARTITION BY column_name, bare ORDER BY lines DESC, value) AS name, lines FROM v"""

@@ -164,7 +164,32 @@ INJECTION_PLAN = T.StructType([
     T.StructField("factor", T.DoubleType()),
 ])
 
+EXPLAINED_ANOMALIES = T.StructType([
+    T.StructField("explanation_id", T.LongType()),
+    T.StructField("anomaly_id", T.StringType()),
+    T.StructField("explained_at", T.TimestampType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("confidence", T.StringType()),
+    T.StructField("needs_human_review", T.BooleanType()),
+    T.StructField("explanation_short", T.StringType()),
+    T.StructField("explanation_full", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
+ACTION_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("anomaly_id", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("payload", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]))),
+])
+
 TABLES = {
+    "explained_anomalies": EXPLAINED_ANOMALIES,
+    "action_requests": ACTION_REQUESTS,
     "order_lines": ORDER_LINES,
     "run_log": RUN_LOG,
     "trace_spans": TRACE_SPANS,
