@@ -8,7 +8,7 @@ left as they are so that null measures simply add nothing to sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.dates import parse_date
@@ -54,6 +54,11 @@ def require_columns(df: DataFrame, required: list[str] | None = None) -> DataFra
 def parse_order_dates(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per date column: total rows, valid, invalid (non-null, unparseable), missing."""
     columns = [c for c in (columns or DATE_COLUMNS) if c in raw.columns]
+    return date_count_rows(raw.agg(*date_counts(columns)), columns)
+
+
+def date_counts(columns: list[str]) -> list[Column]:
+    """Aggregates behind ``parse_order_dates``; a job that reads the lines anyway can observe them."""
     aggs = [F.count(F.lit(1)).alias("total")]
     for c in columns:
         parsed = parse_date(F.col(c))
@@ -62,7 +67,11 @@ def parse_order_dates(raw: DataFrame, columns: list[str] | None = None) -> DataF
             F.count_if(F.col(c).isNotNull() & parsed.isNull()).alias(f"{c}__invalid"),
             F.count_if(F.col(c).isNull()).alias(f"{c}__missing"),
         ]
-    counts = raw.agg(*aggs)
+    return aggs
+
+
+def date_count_rows(counts: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per date column from the single row of ``date_counts``."""
     rows = [
         F.struct(F.lit(c).alias("column"), F.col("total"),
                  F.col(f"{c}__valid").alias("valid"),

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.operators import clean as cleaning
@@ -30,15 +30,16 @@ from tallyhawk.plans.routing import route_plans
 def ingest_snapshot(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Validate, clean and write the snapshot partitioned by order_year.
 
-    The counts of valid, invalid and missing dates are written beside it.
+    The counts of valid, invalid and missing dates are taken while the lines are written, and written beside them.
     Returns (snapshot read back, date parse counts).
     """
     raw = load(spark, base_dir, "order_lines")
     cleaning.require_columns(raw)
-    counts = cleaning.parse_order_dates(raw)
+    columns = [c for c in cleaning.DATE_COLUMNS if c in raw.columns]
+    seen, path = Observation("dates"), os.path.join(out_dir, "snapshot")
+    (cleaning.clean_lines(raw.observe(seen, *cleaning.date_counts(columns))).write.mode("errorifexists").partitionBy("order_year").parquet(path))
+    counts = cleaning.date_count_rows(spark.createDataFrame([seen.get]), columns)
     counts.write.mode("errorifexists").json(os.path.join(out_dir, "date_counts"))
-    path = os.path.join(out_dir, "snapshot")
-    (cleaning.clean_lines(raw).write.mode("errorifexists").partitionBy("order_year").parquet(path))
     return spark.read.parquet(path), counts
 
 

@@ -4,12 +4,15 @@ Sources are folders of order-line Parquet files that arrive over time; the
 streaming checkpoint records which files were merged, so a restart resumes
 without losing or repeating a load.  Late rows are simply rows of an older
 day: totals are kept for every (region, day), so a row changes its day's
-total however late it arrives, and alerts are recomputed from the totals.
+total however late it arrives.  Alerts wait until their day is closed, and
+then never change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +21,12 @@ from tallyhawk.operators.clean import clean_lines
 from tallyhawk.schemas import ANOMALY, ORDER_LINES
 from tallyhawk.streaming import versioned
 
+# Observed days that a regional alert looks back over, its own included.
+IQR_WINDOW = 14
+# Before all days.
+_NEVER = date(1000, 1, 1)
+# Comes after every micro-batch.
+_LAST_VERSION = 1 << 62
 TOTALS_SCHEMA = "region string, order_date date, total_sales double, line_count bigint"
 
 
@@ -49,16 +58,44 @@ def _merge_totals(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id:
     return spark.read.parquet(f"{out_dir}/totals/v={batch_id}")
 
 
+def _close_days(spark: SparkSession, out_dir: str, totals: DataFrame, version: int, until: date | None) -> None:
+    """Write the alerts of days up to ``until`` that no earlier version has closed.
+
+    Besides these days, only the last ones before them are read: as many as a window spans.
+    """
+    older = [v for v in versioned.versions(spark, f"{out_dir}/closed") if v < version]
+    closed = spark.read.parquet(f"{out_dir}/closed/v={older[-1]}").first()["until"] if older else None
+    until = max([x for x in (closed, until) if x], default=None)
+    day, start = F.col("order_date"), F.lit(closed or _NEVER)
+    latest = Window.partitionBy("region", day > start).orderBy(day.desc())
+    near = totals.where(day <= F.lit(until or _NEVER)).withColumn("_nth", F.row_number().over(latest)).where(
+        (day > start) | (F.col("_nth") < IQR_WINDOW))
+    daily = near.select(F.col("region").alias("entity"), "order_date", F.coalesce("total_sales", F.lit(0.0)).alias("total"))
+    alerts = detect.detect_iqr(daily, "region", window=IQR_WINDOW).where(F.col("period_start") > start)
+    versioned.write_version(alerts, f"{out_dir}/alerts", version)
+    versioned.write_version(spark.createDataFrame([(until,)], "until date"), f"{out_dir}/closed", version)
+
+
+def close_all_days(spark: SparkSession, out_dir: str) -> None:
+    """Emit the alerts of the days still open, once no more lines will come."""
+    totals = read_daily_totals(spark, out_dir)
+    _close_days(spark, out_dir, totals, _LAST_VERSION, totals.agg(F.max("order_date")).first()[0])
+
+
 def start_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        alerts: bool = False, files_per_batch: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Maintain daily sales per region (and, with ``alerts``, regional IQR alerts)."""
+                       available_now: bool = True, lateness_days: int = 400) -> StreamingQuery:
+    """Maintain daily sales per region (and, with ``alerts``, regional IQR alerts).
+
+    A day is closed ``lateness_days`` before the latest load: lines that come later still
+    count in the totals, but change no alert.  Each alert is written once, also if a batch
+    is repeated or the stream restarted.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
         totals = _merge_totals(spark, out_dir, batch, batch_id)
         if alerts:
-            daily = totals.select(F.col("region").alias("entity"), "order_date",
-                                  F.coalesce("total_sales", F.lit(0.0)).alias("total"))
-            versioned.write_version(detect.detect_iqr(daily, "region"), f"{out_dir}/alerts", batch_id)
+            until = batch.agg(F.date_sub(F.max("ingested_at").cast("date"), lateness_days)).first()[0]
+            _close_days(spark, out_dir, totals, batch_id, until)
 
     writer = order_line_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(each) \
         .option("checkpointLocation", checkpoint)
@@ -74,11 +111,15 @@ def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_region_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return versioned.latest(spark, f"{out_dir}/alerts", spark.createDataFrame([], ANOMALY))
+    """Alerts of all closed days."""
+    found = versioned.versions(spark, f"{out_dir}/alerts")
+    if not found:
+        return spark.createDataFrame([], ANOMALY)
+    return spark.read.schema(ANOMALY).parquet(*[f"{out_dir}/alerts/v={v}" for v in found])
 
 
 def start_snapshot_upsert(spark: SparkSession, source_dir: str, snapshot_dir: str, checkpoint: str,
-                          files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge arriving loads into the clean snapshot by line_id (one row per id).
 
     Lines never change once loaded, so a load adds a version with the lines that
