@@ -20,6 +20,9 @@ from tallyhawk.schemas import ANOMALY_COLUMNS
 from tallyhawk.session import pin
 
 GROUP_LEVELS = ("region", "category")
+# Observed days that a detector looks at, the tested one included.
+ZSCORE_WINDOW = 30
+IQR_WINDOW = 14
 
 
 def daily_totals(clean: DataFrame, group: str | None = None, value: str = "sales") -> DataFrame:
@@ -69,21 +72,24 @@ def _series(entity: str = "entity") -> Window:
     return Window.partitionBy(entity).orderBy("order_date")
 
 
-def detect_zscore(daily: DataFrame, window: int = 30, threshold: float = 3.0,
-                  metric: str = "sales") -> DataFrame:
-    """Trailing z-score: mean and sample deviation of the last ``window`` days.
+def trailing_z(daily: DataFrame, window: int = ZSCORE_WINDOW) -> DataFrame:
+    """Each day's z against the last ``window`` days, itself included; null on the first day.
 
-    The tested day is inside its own frame; a deviation of 0 becomes 1 and the
-    first day (no deviation) is never flagged.
+    A deviation of 0 becomes 1.
     """
     w = _series().rowsBetween(-(window - 1), 0)
     stats = daily.select(
-        "order_date", F.col("total").alias("x"),
+        "entity", "order_date", F.col("total").alias("x"),
         F.avg("total").over(w).alias("mean"),
         F.stddev_samp("total").over(w).alias("sd"))
     sd = F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd"))
-    scored = stats.withColumn("z", (F.col("x") - F.col("mean")) / sd)
-    flagged = scored.where(F.col("sd").isNotNull() & (F.abs("z") > threshold))
+    return stats.withColumn("z", (F.col("x") - F.col("mean")) / sd)
+
+
+def detect_zscore(daily: DataFrame, window: int = ZSCORE_WINDOW, threshold: float = 3.0,
+                  metric: str = "sales") -> DataFrame:
+    """Days whose trailing z-score is beyond ``threshold``; never the first day."""
+    flagged = trailing_z(daily, window).where(F.abs("z") > threshold)
     score = r2(F.abs("z"))
     return _records(
         flagged,
@@ -108,25 +114,36 @@ def _quantile(sorted_values: Column, q: float) -> Column:
     return lo + (hi - lo) * (h - i)
 
 
-def detect_iqr(daily: DataFrame, level: str = "region", window: int = 14, k: float = 1.5,
-               metric: str = "sales") -> DataFrame:
-    """Rolling Tukey fences per entity over the last ``window`` observed days.
+def trailing_quartiles(daily: DataFrame, window: int = IQR_WINDOW) -> DataFrame:
+    """Q1, Q3 and IQR of each entity's last ``window`` observed days.
 
-    lower = max(Q1 - k*IQR, Q1/4), upper = Q3 + k*IQR; only non-negative days
-    are flagged.  Quartiles come from the sorted frame values, which is exact
-    and independent of how the frame was accumulated.
+    They come from the sorted frame values, which is exact and independent of
+    how the frame was accumulated.
     """
     w = _series().rowsBetween(-(window - 1), 0)
     frame = daily.select("entity", "order_date", F.col("total").alias("x"),
                          F.array_sort(F.collect_list("total").over(w)).alias("frame"))
-    q = (frame.select("entity", "order_date", "x",
-                      _quantile(F.col("frame"), 0.25).alias("q1"),
-                      _quantile(F.col("frame"), 0.75).alias("q3"))
-         .withColumn("iqr", F.col("q3") - F.col("q1")))
+    return (frame.select("entity", "order_date", "x",
+                         _quantile(F.col("frame"), 0.25).alias("q1"),
+                         _quantile(F.col("frame"), 0.75).alias("q3"))
+            .withColumn("iqr", F.col("q3") - F.col("q1")))
+
+
+def outside_fences(k: Column) -> Column:
+    """Whether a day of ``trailing_quartiles`` isn't negative and lies beyond its Tukey fences.
+
+    lower = max(Q1 - k*IQR, Q1/4), upper = Q3 + k*IQR.
+    """
+    x = F.col("x")
     lower = F.greatest(F.col("q1") - k * F.col("iqr"), F.col("q1") * 0.25)
-    upper = F.col("q3") + k * F.col("iqr")
+    return (x >= 0) & ((x < lower) | (x > F.col("q3") + k * F.col("iqr")))
+
+
+def detect_iqr(daily: DataFrame, level: str = "region", window: int = IQR_WINDOW, k: float = 1.5,
+               metric: str = "sales") -> DataFrame:
+    """Days outside the rolling Tukey fences of their entity."""
     x = F.col("x")
-    flagged = q.where((x >= 0) & ((x < lower) | (x > upper)))
+    flagged = trailing_quartiles(daily, window).where(outside_fences(F.lit(k)))
     quart = F.when(x > F.col("q3"), F.col("q3")).otherwise(F.col("q1"))
     iqr = F.when(F.col("iqr") == 0, F.lit(1.0)).otherwise(F.col("iqr"))
     score = r2(F.abs(x - quart) / iqr)
@@ -142,7 +159,8 @@ def detect_iqr(daily: DataFrame, level: str = "region", window: int = 14, k: flo
                              F.lit("IQR"), r2(F.col("iqr"))))
 
 
-def _pct_change(daily: DataFrame) -> DataFrame:
+def day_changes(daily: DataFrame) -> DataFrame:
+    """Relative change ``p`` from an entity's previous observed day; null after a day of 0."""
     prev = F.lag("total").over(_series())
     return (daily.select("entity", "order_date", F.col("total").alias("x"), prev.alias("prev"))
             .where(F.col("prev").isNotNull())
@@ -150,11 +168,16 @@ def _pct_change(daily: DataFrame) -> DataFrame:
                                     (F.col("x") - F.col("prev")) / F.col("prev"))))
 
 
+def rise_from_zero() -> Column:
+    """Whether a day of ``day_changes`` rose from 0."""
+    return (F.col("prev") == 0) & (F.col("x") > 0)
+
+
 def detect_pct_drop(daily: DataFrame, threshold: float = 0.5, level: str = "category",
                     metric: str = "sales") -> DataFrame:
     """Day-over-day fall against the previous observed day, beyond ``threshold``."""
     p = F.col("p")
-    flagged = _pct_change(daily).where(p.isNotNull() & (p < -threshold))
+    flagged = day_changes(daily).where(p < -threshold)
     score = F.least(F.lit(10.0), 10 * F.abs(p))
     return _records(
         flagged,
@@ -172,8 +195,8 @@ def detect_pct_spike(daily: DataFrame, threshold: float = 0.5, level: str = "cat
                      metric: str = "sales") -> DataFrame:
     """Day-over-day rise beyond ``threshold``; a rise from 0 is infinite (score 10)."""
     p = F.col("p")
-    infinite = (F.col("prev") == 0) & (F.col("x") > 0)
-    flagged = _pct_change(daily).where((p.isNotNull() & (p > threshold)) | infinite)
+    infinite = rise_from_zero()
+    flagged = day_changes(daily).where((p > threshold) | infinite)
     score = F.when(infinite, F.lit(10.0)).otherwise(F.least(F.lit(10.0), 5 * p))
     pct_text = F.when(infinite, F.lit("inf")).otherwise(fixed(p * 100, 1))
     return _records(
@@ -200,7 +223,11 @@ def shared_grain(clean: DataFrame) -> DataFrame:
 
 def pipeline_anomalies(clean: DataFrame) -> DataFrame:
     """Detect stage preset: global z-score and IQR by region, at defaults."""
-    grain = shared_grain(clean)
+    return grain_anomalies(shared_grain(clean))
+
+
+def grain_anomalies(grain: DataFrame) -> DataFrame:
+    """``pipeline_anomalies`` of lines that are already summed by ``daily_grain``."""
     return (detect_zscore(totals_from_grain(grain))
             .unionByName(detect_iqr(totals_from_grain(grain, "region"), "region")))
 
@@ -266,6 +293,16 @@ def anomaly_payload(anomalies: DataFrame, n: int = 50) -> DataFrame:
                                                 e["score"].alias("score"))).alias("top"))
 
 
+def grains_around(lines: DataFrame, early: Column, value: str = "sales") -> tuple[DataFrame, DataFrame]:
+    """The daily grains of the lines that are ``early`` and of all lines, from one scan."""
+    both = pin(lines.groupBy("order_date", "region", "category").agg(
+        F.sum(F.when(early, F.col(value))).alias("early_total"), F.count_if(early).alias("early_lines"),
+        F.sum(value).alias("total"), F.count(F.lit(1)).alias("lines")))
+    key = ["order_date", "region", "category"]
+    before = both.where("early_lines > 0").select(*key, F.col("early_total").alias("total"), F.col("early_lines").alias("lines"))
+    return before, both.select(*key, "total", "lines")
+
+
 def corrections(before: DataFrame, after: DataFrame) -> DataFrame:
     """Anomalies that only one of two detections holds: 'added' if the later one, else 'withdrawn'."""
     key = ["detector", "level", "entity_id", "period_start"]
