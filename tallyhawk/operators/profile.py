@@ -61,16 +61,34 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFram
             .select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
-def approx_numeric_summary(df: DataFrame, columns: list[str] | None = None,
-                           accuracy: int = 10000) -> DataFrame:
-    """As ``numeric_summary`` with ``percentile_approx`` quartiles (bounded memory)."""
+# Size of a quantile sketch: ranks are off by less than 0.5 % of the count.
+SKETCH_K = 1000
+
+
+def sketch_measures(df: DataFrame, day: str, columns: list[str] | None = None) -> DataFrame:
+    """Count, mean, squared deviations, bounds and a quantile sketch of each measure per ``day``.
+
+    These can be merged, so any period is summed up from its days.
+    """
     columns = [c for c in (columns or NUMERIC_MEASURES) if c in df.columns]
-    approx = (_long(df, columns).groupBy("column")
-              .agg(F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("qs")))
-    return (_moments(df, columns).join(approx, "column", "left")
-            .select("column", "count", "mean", "std", "min",
-                    F.col("qs")[0].alias("p25"), F.col("qs")[1].alias("p50"),
-                    F.col("qs")[2].alias("p75"), "max"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
+    return df.select(F.col(day).alias("day"), F.inline(pairs)).groupBy("day", "column").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), (F.var_pop("v") * F.count("v")).alias("deviations"),
+        F.min("v").alias("min"), F.max("v").alias("max"), F.kll_sketch_agg_double("v", SKETCH_K).alias("sketch"))
+
+
+def summary_from_sketches(days: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """As ``numeric_summary``, from ``sketch_measures``; the quartiles are values that occur, near the exact rank."""
+    n = F.col("count")
+    whole = days.where(n > 0).groupBy("column").agg(
+        F.sum("count").alias("count"), (F.sum(n * F.col("mean")) / F.sum("count")).alias("mean"),
+        F.min("min").alias("min"), F.max("max").alias("max"), F.kll_merge_agg_double("sketch", SKETCH_K).alias("sketch"))
+    between = days.where(n > 0).join(whole.select("column", F.col("mean").alias("all_mean")), "column").groupBy("column").agg(
+        F.sum(F.col("deviations") + n * (F.col("mean") - F.col("all_mean")) ** 2).alias("deviations"))
+    quartiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUARTILES.items()]
+    names = days.sparkSession.createDataFrame([(c,) for c in columns or NUMERIC_MEASURES], "column string")
+    return names.join(whole.join(between, "column").withColumns({"std": F.when(n > 1, F.sqrt(F.col("deviations") / (n - 1)))}), "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", *quartiles, "max")
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int = 60) -> DataFrame:

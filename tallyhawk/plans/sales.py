@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyhawk.operators import clean as cleaning
 from tallyhawk.operators import features, kpi, profile
 from tallyhawk.plans.common import clean_order_lines, load, with_clean
 from tallyhawk.schemas import ORDER_LINES
-from tallyhawk.session import output_dir, path_exists
+from tallyhawk.session import finished_folders, output_dir, path_exists
 from tallyhawk.sources.files import write_csv_report, write_json_document
 
 
@@ -95,8 +96,30 @@ def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Summary statistics with approximate quartiles, for very large inputs."""
-    return profile.approx_numeric_summary(load(spark, base_dir, "order_lines"))
+    """Summary statistics with approximate quartiles, from sketches of each day's loads."""
+    return period_summary(spark, write_sketches(spark, base_dir, output_dir(spark, "sketches")))
+
+
+def write_sketches(spark: SparkSession, base_dir: str, sketches: str) -> str:
+    """Add the summaries of load days that the folder ``sketches`` lacks; returns the folder.
+
+    Days that it has are taken as closed, and their lines aren't read into a sketch again.
+    """
+    lines = load(spark, base_dir, "order_lines").withColumn("day", F.to_date("ingested_at"))
+    if path_exists(spark, sketches):
+        lines = lines.join(spark.read.parquet(sketches).select("day").distinct(), "day", "left_anti")
+    profile.sketch_measures(lines, "day").write.mode("append").parquet(sketches)
+    return sketches
+
+
+def period_summary(spark: SparkSession, sketches: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Summary of the lines loaded from ``first`` to ``last`` (None: no limit), without reading any line."""
+    days = spark.read.parquet(sketches)
+    if first:
+        days = days.where(F.col("day") >= F.lit(first))
+    if last:
+        days = days.where(F.col("day") <= F.lit(last))
+    return profile.summary_from_sketches(days)
 
 
 def measure_histogram(spark: SparkSession, base_dir: str, measure: str = "sales") -> DataFrame:
@@ -380,12 +403,18 @@ FROM (SELECT *, lag(sales) OVER (ORDER BY order_date, line_id) AS lag,
       FROM clean)""")
 
 
+def current_exports(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the newest complete KPI publication below ``out_dir``, or None."""
+    complete = finished_folders(spark, out_dir, "payload")
+    return f"{out_dir}/{max(complete, key=lambda name: int(name[2:]))}" if complete else None
+
+
 def kpi_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 20) -> DataFrame:
     """Publish loss lines and daily revenue outliers as CSV files and the KPI payload as JSON.
 
-    Each publication is a new, complete version under ``out_dir``; the one with the
-    highest number is current, so readers never see half-written files.  Returns
-    the records of both lists as read back from the files.
+    Each publication is a new version under ``out_dir``, which becomes current once its
+    last file is written (see ``current_exports``).  Returns the records of both lists
+    as read back from the files.
     """
     clean = clean_order_lines(spark, base_dir)
     version = f"{out_dir or output_dir(spark, 'kpi-exports')}/v={time.time_ns()}"

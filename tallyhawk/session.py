@@ -9,6 +9,8 @@ cluster names none.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -82,6 +84,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def finished_folders(spark: SparkSession, path: str, part: str = "") -> dict[str, datetime]:
+    """Folders below ``path`` whose write has ended, and when; with ``part``, that of this folder inside them."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        marker = status.getPath().suffix(f"/{part}/_SUCCESS" if part else "/_SUCCESS")
+        if fs.exists(marker):
+            ended = fs.getFileStatus(marker).getModificationTime()
+            found[status.getPath().getName()] = datetime.fromtimestamp(ended / 1000, timezone.utc)
+    return found
+
+
 def pin(df):
     """Materialise ``df`` once so every later branch sees the same rows.
 

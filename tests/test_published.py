@@ -12,7 +12,7 @@ from tallyhawk.operators import actions, detect
 from tallyhawk.operators.quantiles import exact_quantiles
 from tallyhawk.plans import anomalies, routing, sales
 from tallyhawk.plans.pipeline import ingest_snapshot
-from tallyhawk.schemas import ORDER_LINES
+from tallyhawk.schemas import ACTION_LOG, ORDER_LINES
 
 
 def lines(spark, rows):
@@ -67,6 +67,62 @@ def test_kpi_files_keep_text_and_are_replaced_as_a_whole(spark, tmp_path):
     payload = json.loads(next(Path(versions[-1] / "payload").glob("*.json")).read_text())
     assert payload["revenue"] == 60.0
     assert len(payload["daily_outliers"]) == 3
+    (tmp_path / "out/v=9999999999999999999/loss_lines").mkdir(parents=True)  # a publication that hasn't ended
+    assert sales.current_exports(spark, str(tmp_path / "out")) == str(versions[-1])
+    assert sales.current_exports(spark, str(tmp_path / "none")) is None
+
+
+def test_stopped_delivery_is_settled_by_the_next_run(spark, tmp_path):
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    explained = spark.createDataFrame(
+        [(at, f"e{i}", f"iqr_East_2024-01-{i:02d}_s5", 5.0, "High", False) for i in range(1, 9)],
+        "explained_at timestamp, explanation_id string, anomaly_id string, score double, confidence string, needs_human_review boolean")
+    plans = actions.plan_actions(explained)
+    log = spark.createDataFrame([], ACTION_LOG)
+    inbox, ledger = tmp_path / "inbox", str(tmp_path / "ledger")
+    inbox.mkdir()
+
+    def send(action, stop_after=100):
+        with open(inbox / action["idempotency_key"], "a") as f:
+            f.write("x")
+        if len(list(inbox.iterdir())) >= stop_after:
+            raise SystemExit("the machine is gone")  # made up for the test
+        return 201, "{}", None
+
+    def received(key):
+        return (201, "{}") if (inbox / key).exists() else None
+
+    with pytest.raises(Exception):
+        routing.route_plans(plans, log, ledger, lambda a: send(a, 3))
+    assert len(list(inbox.iterdir())) == 3
+    assert routing.read_ledger(spark, ledger).count() == 0
+    assert routing.route_plans(plans, log, ledger, send, received=received).count() == 0  # the first run may still be alive
+    assert routing.route_plans(plans, log, ledger, send, received=received, lease=timedelta(0)).count() == 5
+    assert {p.read_text() for p in inbox.iterdir()} == {"x"}
+    assert len(list(inbox.iterdir())) == 8
+    delivered = actions.delivery_ledger(routing.read_ledger(spark, ledger))
+    assert delivered.where("delivered and sends = 1").count() == 8
+    assert routing.route_plans(plans, log, ledger, send, received=received, lease=timedelta(0)).count() == 0
+
+
+def test_sketches_sum_up_any_period(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows = [{"line_id": i, "ingested_at": datetime(2024, 1, 1 + i % 9, tzinfo=timezone.utc), "sales": float(x)} for i, x in enumerate(rng.lognormal(3, 1, 9000))]
+    half = [r for r in rows if r["ingested_at"].day < 5]
+    lines(spark, half).write.parquet(str(tmp_path / "a/order_lines.parquet"))
+    lines(spark, rows).write.parquet(str(tmp_path / "b/order_lines.parquet"))
+    for part in "abb":
+        sales.write_sketches(spark, str(tmp_path / part), str(tmp_path / "sketches"))
+    for first, last in ((None, None), (date(2024, 1, 3), date(2024, 1, 6))):
+        own = np.sort([r["sales"] for r in rows if not first or first <= r["ingested_at"].date() <= last])
+        got = {r.column: r for r in sales.period_summary(spark, str(tmp_path / "sketches"), first, last).collect()}
+        row = got["sales"]
+        assert (row["count"], row["min"], row["max"]) == (len(own), own[0], own[-1])
+        assert (row["mean"], row["std"]) == (pytest.approx(own.mean()), pytest.approx(own.std(ddof=1)))
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            assert row[name] in own
+            assert abs(np.searchsorted(own, row[name]) / len(own) - q) < 0.01
+        assert got["profit"]["count"] == 0 and got["profit"].p50 is None
 
 
 def test_corrections_name_both_kinds_and_need_late_lines(spark, data_root):
