@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.store import saved
@@ -31,18 +37,26 @@ def to_records(pages: DataFrame) -> DataFrame:
         F.concat(F.lit("Content-Length: "), F.octet_length(html).cast("string")),
     ]
     record = F.concat(F.concat_ws(_BREAK, *[F.lit(x) if isinstance(x, str) else x for x in header]), F.lit(_BLOCK), html, F.lit(_BLOCK))
-    rows = pages.select(F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("place"), record.cast("binary").alias("record"))
-    before = F.sum(F.octet_length("record").cast("long")).over(Window.partitionBy("task").orderBy("place")) - F.octet_length("record")
-    return rows.select(F.format_string("pages-%05d.warc", "task").alias("file"), before.alias("offset"), "record")
+    return pages.select(record.cast("binary").alias("record")).mapInArrow(_placed, "file string, offset long, record binary")
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Line up a task's records in a file of its own; they aren't moved for it."""
+    name, end = f"pages-{TaskContext.get().partitionId():05d}.warc", 0
+    for batch in batches:
+        ends = end + np.cumsum(pc.binary_length(batch.column("record")).to_numpy(), dtype=np.int64)
+        begins = np.append(end, ends)[:-1]
+        end = int(ends[-1]) if len(ends) else end
+        yield pa.RecordBatch.from_arrays([pa.array([name] * len(ends), pa.string()), pa.array(begins, pa.int64()), batch.column("record")], names=["file", "offset", "record"])
 
 
 def _intact(record: Column) -> Column:
-    """Whether a record's block has the digest and length that its header gives."""
-    text = record.cast("string")
-    begin = F.locate(_BLOCK, text) + len(_BLOCK)
-    block = F.substring(text, begin, F.length(text) - begin + 1 - len(_BLOCK))
-    digest = F.sha2(block.cast("binary"), 256) == F.regexp_extract(text, "WARC-Block-Digest: sha256:([0-9a-f]{64})", 1)
-    length = F.octet_length(block).cast("string") == F.regexp_extract(text, f"{_BREAK}Content-Length: ([0-9]+){_BREAK}", 1)
+    """Whether a record's block, whatever bytes it holds, has the digest and length that its header gives."""
+    header = F.substring_index(F.decode(record, "ISO-8859-1"), _BLOCK, 1)  # a character for each byte
+    begin = F.length(header) + len(_BLOCK)
+    block = F.substring(record, begin + 1, F.greatest(F.lit(0), F.octet_length(record) - begin - len(_BLOCK)))
+    digest = F.sha2(block, 256) == F.regexp_extract(header, "WARC-Block-Digest: sha256:([0-9a-f]{64})", 1)
+    length = F.octet_length(block).cast("string") == F.regexp_extract(header, f"{_BREAK}Content-Length: ([0-9]+)", 1)
     return F.coalesce(digest & length, F.lit(False))
 
 
