@@ -37,7 +37,17 @@ def order_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _merge_totals(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
+def _batch_sums(batch: DataFrame) -> DataFrame:
+    """A micro-batch's sums per (region, day), and when the latest of these lines was loaded.
+
+    Lines without a region or a usable date count in no total; they are in groups with a null.
+    """
+    return (clean_lines(batch, keep_load_columns=True, keep_undated=True)
+            .groupBy("region", "order_date")
+            .agg(F.sum("sales").alias("s"), F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("loaded")))
+
+
+def _merge_totals(spark: SparkSession, out_dir: str, sums: DataFrame, batch_id: int) -> DataFrame:
     """Add a micro-batch's per-(region, day) sums to the previous totals version."""
     empty = spark.createDataFrame([], TOTALS_SCHEMA)
     prev = versioned.latest(spark, f"{out_dir}/totals", empty)
@@ -45,9 +55,7 @@ def _merge_totals(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id:
     if found and found[-1] >= batch_id:
         older = [v for v in found if v < batch_id]
         prev = spark.read.parquet(f"{out_dir}/totals/v={older[-1]}") if older else empty
-    add = (clean_lines(batch).where(F.col("region").isNotNull())
-           .groupBy("region", "order_date")
-           .agg(F.sum("sales").alias("s"), F.count(F.lit(1)).alias("n")))
+    add = sums.where(F.col("region").isNotNull() & F.col("order_date").isNotNull()).drop("loaded")
     merged = (prev.join(add, ["region", "order_date"], "full")
               .select("region", "order_date",
                       F.when(F.col("s").isNull(), F.col("total_sales"))
@@ -92,10 +100,15 @@ def start_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, check
     is repeated or the stream restarted.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        totals = _merge_totals(spark, out_dir, batch, batch_id)
-        if alerts:
-            until = batch.agg(F.date_sub(F.max("ingested_at").cast("date"), lateness_days)).first()[0]
-            _close_days(spark, out_dir, totals, batch_id, until)
+        sums = _batch_sums(batch)
+        if not alerts:
+            _merge_totals(spark, out_dir, sums, batch_id)
+            return
+        sums.persist()  # one row per region and day, so that the lines are read once
+        totals = _merge_totals(spark, out_dir, sums, batch_id)
+        until = sums.agg(F.date_sub(F.max("loaded").cast("date"), lateness_days)).first()[0]
+        sums.unpersist()
+        _close_days(spark, out_dir, totals, batch_id, until)
 
     writer = order_line_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(each) \
         .option("checkpointLocation", checkpoint)

@@ -37,3 +37,37 @@ def test_each_alert_comes_once_after_its_day_closes(spark, tmp_path):
     orders.close_all_days(spark, out)
     final = [(r.anomaly_id, r.score) for r in orders.read_region_alerts(spark, out).collect()]
     assert len(final) == len(want) and set(final) == want
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame([tuple(r.get(f.name) for f in ORDER_LINES) for r in rows], ORDER_LINES).coalesce(1)
+
+
+def test_lines_of_a_load_are_read_once(spark, tmp_path, monkeypatch):
+    read, stream = spark.sparkContext.accumulator(0), orders.order_line_stream
+
+    def counted(sales):
+        read.add(1)
+        return sales
+
+    monkeypatch.setattr(orders, "order_line_stream", lambda *args: stream(*args).withColumn(
+        "sales", F.udf(counted, "double").asNondeterministic()("sales")))
+    loaded = dt.datetime(2024, 3, 1)
+    _lines(spark, [{"line_id": i, "order_date": "2024-01-02", "region": "East", "sales": 1.0, "ingested_at": loaded} for i in range(50)]).write.parquet(str(tmp_path / "in"))
+    orders.start_daily_totals(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"), alerts=True).awaitTermination()
+    assert [tuple(r) for r in orders.read_daily_totals(spark, str(tmp_path / "out")).collect()] == [("East", dt.date(2024, 1, 2), 50.0, 50)]
+    assert read.value == 50
+
+
+def test_days_close_by_the_latest_load_of_any_line(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # Each load ends with a line that counts in no total: a bad date, no region, or both. The first has no other line.
+    loads = [[("no date", "East", 20)], [("2024-01-02", "East", 1), ("2024-01-02", None, 30)], [("2024-01-02", "East", 2), (None, None, 40)]]
+    closed = []
+    for i, load in enumerate(loads):
+        _lines(spark, [{"line_id": i, "order_date": day, "region": region, "ingested_at": dt.datetime(2024, 1, 1) + dt.timedelta(days=later)}
+                       for day, region, later in load]).write.mode("append").parquet(source)
+        orders.start_daily_totals(spark, source, out, str(tmp_path / "checkpoint"), alerts=True, lateness_days=10).awaitTermination()
+        closed.append(spark.read.parquet(f"{out}/closed/v={i}").first()["until"])
+    assert closed == [dt.date(2024, 1, 11), dt.date(2024, 1, 21), dt.date(2024, 1, 31)]
+    assert [tuple(r) for r in orders.read_daily_totals(spark, out).collect()] == [("East", dt.date(2024, 1, 2), 0.0, 2)]
