@@ -55,8 +55,8 @@ def _merge_totals(spark: SparkSession, out_dir: str, sums: DataFrame, batch_id:
     if found and found[-1] >= batch_id:
         older = [v for v in found if v < batch_id]
         prev = spark.read.parquet(f"{out_dir}/totals/v={older[-1]}") if older else empty
-    add = sums.where(F.col("region").isNotNull() & F.col("order_date").isNotNull()).drop("loaded")
-    merged = (prev.join(add, ["region", "order_date"], "full")
+    merged = (prev.join(sums, ["region", "order_date"], "full")
+              .where(F.col("region").isNotNull() & F.col("order_date").isNotNull())
               .select("region", "order_date",
                       F.when(F.col("s").isNull(), F.col("total_sales"))
                       .when(F.col("total_sales").isNull(), F.col("s"))

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallyhawk.operators import detect
+from tallyhawk.operators import clean, detect
 from tallyhawk.operators.clean import clean_lines
 from tallyhawk.schemas import ORDER_LINES
 from tallyhawk.streaming import orders
@@ -71,3 +71,18 @@ def test_days_close_by_the_latest_load_of_any_line(spark, tmp_path):
         closed.append(spark.read.parquet(f"{out}/closed/v={i}").first()["until"])
     assert closed == [dt.date(2024, 1, 11), dt.date(2024, 1, 21), dt.date(2024, 1, 31)]
     assert [tuple(r) for r in orders.read_daily_totals(spark, out).collect()] == [("East", dt.date(2024, 1, 2), 0.0, 2)]
+
+
+def test_order_dates_are_parsed_once(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def parse(text):
+        parsed.add(1)
+        return dt.date.fromisoformat(text) if text[0] == "2" else None
+
+    monkeypatch.setattr(clean, "parse_date", F.udf(parse, "date"))
+    rows = [{"line_id": i, "order_date": "2024-01-02" if i % 5 else "no date", "region": None if i % 10 == 1 else "East", "sales": 1.0} for i in range(50)]
+    _lines(spark, rows).write.parquet(str(tmp_path / "in"))
+    orders.start_daily_totals(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert [tuple(r) for r in orders.read_daily_totals(spark, str(tmp_path / "out")).collect()] == [("East", dt.date(2024, 1, 2), 35.0, 35)]
+    assert parsed.value == 50
