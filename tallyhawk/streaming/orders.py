@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhawk.operators import detect
-from tallyhawk.operators.clean import clean_lines
+from tallyhawk.operators.clean import REQUIRED_COLUMNS, clean_lines
 from tallyhawk.schemas import ANOMALY, ORDER_LINES
 from tallyhawk.streaming import versioned
 
@@ -110,8 +110,9 @@ def start_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, check
         sums.unpersist()
         _close_days(spark, out_dir, totals, batch_id, until)
 
-    writer = order_line_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(each) \
-        .option("checkpointLocation", checkpoint)
+    # Reading a micro-batch reads every column of its stream, also those that no total needs.
+    lines = order_line_stream(spark, source_dir, files_per_batch).select(*REQUIRED_COLUMNS, "ingested_at")
+    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -86,3 +86,18 @@ def test_order_dates_are_parsed_once(spark, tmp_path, monkeypatch):
     orders.start_daily_totals(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
     assert [tuple(r) for r in orders.read_daily_totals(spark, str(tmp_path / "out")).collect()] == [("East", dt.date(2024, 1, 2), 35.0, 35)]
     assert parsed.value == 50
+
+
+def test_columns_that_no_total_needs_are_not_read(spark, tmp_path, monkeypatch):
+    read, stream = spark.sparkContext.accumulator(0), orders.order_line_stream
+
+    def counted(name):
+        read.add(1)
+        return name
+
+    monkeypatch.setattr(orders, "order_line_stream", lambda *args: stream(*args).withColumn(
+        "product_name", F.udf(counted, "string")("product_name")))
+    _lines(spark, [{"line_id": i, "order_date": "2024-01-02", "region": "East", "sales": 1.0} for i in range(9)]).write.parquet(str(tmp_path / "in"))
+    orders.start_daily_totals(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert orders.read_daily_totals(spark, str(tmp_path / "out")).first()["line_count"] == 9
+    assert read.value == 0
